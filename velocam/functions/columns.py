@@ -115,3 +115,23 @@ def hour_minute(ts: Column) -> Column:
 def day_text(day: Column) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(day, "yyyy-MM-dd")
+
+
+def compact_stamp(ts: Column) -> Column:
+    """``yyyyMMdd'T'HHmmss.SSSSSS`` text of a zone-less timestamp (no colons)."""
+    micros = micros_between(day_start(ts), ts) % F.lit(1_000_000)
+
+    def pad(c: Column, n: int) -> Column:
+        return F.lpad(c.cast("string"), n, "0")
+
+    return F.concat(
+        pad(F.year(ts), 4),
+        pad(F.month(ts), 2),
+        pad(F.dayofmonth(ts), 2),
+        F.lit("T"),
+        pad(F.hour(ts), 2),
+        pad(F.minute(ts), 2),
+        pad(F.second(ts), 2),
+        F.lit("."),
+        pad(micros, 6),
+    )

@@ -61,6 +61,7 @@ class Stages:
     pruned: DataFrame
     neighbours: DataFrame
     trajectory: DataFrame
+    resolved_all: DataFrame
     resolved: DataFrame
     output: DataFrame
 
@@ -96,15 +97,25 @@ def rejected(limit: int = SPEED_LIMIT):
     return d.isNull() | (d == 0) | (F.col("speed_measured") > limit)
 
 
+def kept(limit: int = SPEED_LIMIT):
+    """Rows that pass every quality filter."""
+    return ~rejected(limit) & (F.col("elapsed_s") != 0)
+
+
 def quality_filters(resolved: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
     """All quality filters; runs after every neighbour has been taken."""
-    return filter_zero_elapsed(filter_overspeed(filter_zero_distance(resolved.where(F.col("distance_m").isNotNull())), limit))
+    with_distance = resolved.where(F.col("distance_m").isNotNull())
+    return filter_zero_elapsed(filter_overspeed(filter_zero_distance(with_distance), limit))
 
 
-def derive(kept: DataFrame) -> DataFrame:
-    """Output columns of the kept rows: km, whole seconds, speed and ``HH:MM``."""
+def derive(kept: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Output columns of the kept rows: km, whole seconds, speed and ``HH:MM``.
+
+    ``carry`` names extra columns (such as an id) kept in front.
+    """
     raw = average_speed(F.col("distance_m"), F.col("elapsed_s"))
     return kept.select(
+        *(carry or []),
         *PASSAGE_COLUMNS,
         F.col("passage_count").cast("long").alias("passage_count"),
         metres_to_km(F.col("distance_m")).alias("distance_km"),
@@ -129,11 +140,13 @@ def stages(
     hot = trajectory.hot_groups(plates, policy)
     sliced = trajectory.assign_slices(pruned, hot)
     neigh = trajectory.neighbours(sliced)
-    traj = clean.require_numeric_coordinates(trajectory.trajectory_rows(neigh))
+    checked = clean.require_numeric_coordinates(neigh)
     edges = distances.broadcast_edges(tables.distances)
-    resolved = resolve(traj, edges)
+    resolved_all = resolve(checked, edges)
+    traj = trajectory.trajectory_rows(checked)
+    resolved = trajectory.trajectory_rows(resolved_all)
     output = derive(quality_filters(resolved, limit))
-    return Stages(ext, complete, pruned, neigh, traj, resolved, output)
+    return Stages(ext, complete, pruned, neigh, traj, resolved_all, resolved, output)
 
 
 def clean_plates(tables: Tables, scheme: WindowScheme) -> DataFrame:
@@ -152,7 +165,10 @@ def passage_speeds(
     return stages(tables, scheme, policy, limit).output
 
 
-def publish_columns(speeds: DataFrame, with_id: bool = False) -> DataFrame:
-    """Rename to the target's published names, in the target's order."""
+def publish_columns(speeds: DataFrame, with_id: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Rename to the target's published names, in the target's order.
+
+    ``keep`` names engine columns (such as ``window_start``) kept in front.
+    """
     pairs = PUBLISHED_NAMES if with_id else PUBLISHED_NAMES[1:]
-    return speeds.select(*[F.col(engine).alias(published) for published, engine in pairs])
+    return speeds.select(*(keep or []), *[F.col(engine).alias(published) for published, engine in pairs])
