@@ -74,8 +74,14 @@ def plate_present(plate: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (both zone-less)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` (both zone-less).
+
+    Subtracting two zone-less timestamps gives a day-time interval without
+    consulting any time zone; ``timestamp_diff`` would instead pass both
+    through the session zone and be off across a daylight-saving change.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def whole_seconds(micros: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocam.functions.columns import average_speed
+from velocam.functions import columns
 from velocam.jobs.common import HALF_DAY, daily_stages, tables
 from velocam.jobs.speeds_sql import (
     PASSAGE_SPEEDS_HALF_DAY_SQL,
@@ -52,9 +52,9 @@ def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
     return speed.quality_filters(daily_stages(spark, root).resolved)
 
 
-def average_speed_raw(spark: SparkSession, root: str) -> DataFrame:
+def average_speed(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded average speed of each output passage, in km/h."""
-    raw = average_speed(F.col("distance_m"), F.col("elapsed_s"))
+    raw = columns.average_speed(F.col("distance_m"), F.col("elapsed_s"))
     return _kept_rows(spark, root).select(*PASSAGE_COLUMNS, "distance_m", "elapsed_s", raw.alias("speed_raw"))
 
 

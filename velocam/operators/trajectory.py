@@ -88,11 +88,14 @@ def assign_slices(passages: DataFrame, hot: DataFrame | None) -> DataFrame:
 
 def _stitch(rows: DataFrame) -> DataFrame:
     """Join each hot slice's neighbours across slice edges, and the group count."""
+    # The summary reads the window's own output (its slice row count), so the
+    # hot-row filter stays above the window and the branch reuses the main
+    # shuffle instead of scanning and shuffling the hot rows a second time.
     edge = F.struct(*[F.col(c) for c in TRAJECTORY_ORDER])
     per_slice = (
         rows.where(F.col("_slices").isNotNull())
         .groupBy(*GROUP, "_slice")
-        .agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.max("_slice_rows").alias("_rows"))
     )
     sw = Window.partitionBy(*GROUP).orderBy("_slice")
     whole = sw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
