@@ -30,8 +30,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "nullValue": "",
-    "emptyValue": '""',
+    # Empty text is written as "" and NULL as \N, so both read back as written.
+    "nullValue": "\\N",
     "multiLine": "true",
 }
 
