@@ -34,8 +34,11 @@ def drop_incomplete(extract: DataFrame) -> DataFrame:
     return extract.where(complete(EXTRACT_COLUMNS))
 
 
-def prune_columns(complete_rows: DataFrame) -> DataFrame:
-    """Narrow to the ten kept columns with coordinates in point form."""
+def prune_columns(complete_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Narrow to the ten kept columns with coordinates in point form.
+
+    ``keep`` names helper columns carried along after them.
+    """
     return complete_rows.select(
         "window_start",
         "passed_at",
@@ -48,6 +51,7 @@ def prune_columns(complete_rows: DataFrame) -> DataFrame:
         "region",
         "class_code",
         "class_desc",
+        *(keep or []),
     )
 
 

@@ -10,6 +10,8 @@ joined by the planner's own choice instead.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,20 +61,33 @@ def lane_attributes(tables: Tables) -> DataFrame:
     return lanes.join(sites, "site_id", "left").join(regions, "region_id", "left")
 
 
-def join_dimensions(tables: Tables, passages: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Dimensions:
+    """The three lookup tables joined to passages, each size-checked once."""
+
+    equipment: DataFrame
+    lanes: DataFrame
+    classes: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables) -> "Dimensions":
+        equipment = tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no")
+        classes = tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc")
+        return cls(bounded_broadcast(equipment), bounded_broadcast(lane_attributes(tables)), bounded_broadcast(classes))
+
+
+def join_dimensions(tables: Tables, passages: DataFrame | None = None, dims: Dimensions | None = None) -> DataFrame:
     """Attach camera serial, lane district, site coordinates, region and class.
 
     Every passage row is kept (left equality joins); a NULL or unmatched key
     gives NULL for everything it would bring, and for what hangs below it.
     """
     p = tables.passages if passages is None else passages
-    equipment = tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no")
-    classes = tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc")
-    lanes = lane_attributes(tables)
+    dims = dims or Dimensions.of(tables)
     return (
-        p.join(bounded_broadcast(equipment), "equipment_id", "left")
-        .join(bounded_broadcast(lanes), "lane_id", "left")
-        .join(bounded_broadcast(classes), "class_id", "left")
+        p.join(dims.equipment, "equipment_id", "left")
+        .join(dims.lanes, "lane_id", "left")
+        .join(dims.classes, "class_id", "left")
     )
 
 
@@ -86,11 +101,11 @@ def filter_plate_present(df: DataFrame) -> DataFrame:
     return df.where(plate_present(F.col("plate")))
 
 
-def extract_passages(tables: Tables, scheme: WindowScheme) -> DataFrame:
+def extract_passages(tables: Tables, scheme: WindowScheme, dims: Dimensions | None = None) -> DataFrame:
     """Each window's passages with camera, lane, site, region and class attributes.
 
     Window and plate filters run on the fact table before the joins, and
     the window bounds reach the Parquet scan as pushed filters.
     """
     windowed = filter_plate_present(tag_windows(tables.passages, scheme))
-    return project_extract(join_dimensions(tables, windowed), ["window_start"])
+    return project_extract(join_dimensions(tables, windowed, dims), ["window_start"])

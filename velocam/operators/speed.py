@@ -133,13 +133,20 @@ def stages(
 ) -> Stages:
     """Build every stage of the transform for the windows of ``scheme``."""
     policy = policy or trajectory.SkewPolicy()
-    ext = extract.extract_passages(tables, scheme)
+    dims = extract.Dimensions.of(tables)
+    ext = extract.extract_passages(tables, scheme, dims)
     complete = clean.drop_incomplete(ext)
     pruned = clean.prune_columns(complete)
-    plates = clean_plates(tables, scheme)
-    hot = trajectory.hot_groups(plates, policy)
-    sliced = trajectory.assign_slices(pruned, hot)
-    neigh = trajectory.neighbours(sliced)
+    # The main path shuffles the narrow source rows once, on window, plate and
+    # time slice, right after the window filter; the dimension joins, the
+    # cleaning, the deduplication and the window then all run on that
+    # partitioning without another exchange.
+    plates = extract.filter_plate_present(tag_windows(tables.passages, scheme))
+    hot = trajectory.find_hot_groups(plates.select("window_start", "plate", "passed_at"), policy)
+    sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
+    joined = extract.project_extract(extract.join_dimensions(tables, sliced, dims), ["window_start", "_slice", "_slices"])
+    cleaned = clean.prune_columns(clean.drop_incomplete(joined), ["_slice", "_slices"])
+    neigh = trajectory.neighbours(cleaned, partitioned=True, stitched=hot is not None)
     checked = clean.require_numeric_coordinates(neigh)
     edges = distances.broadcast_edges(tables.distances)
     resolved_all = resolve(checked, edges)

@@ -72,6 +72,20 @@ def hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame:
     )
 
 
+def find_hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame | None:
+    """The hot groups as a small in-memory frame, or None when there are none.
+
+    The list has at most ``policy.max_groups`` rows, so collecting it is
+    safe; deciding on the driver lets a plan without skew skip the slicing
+    and stitching altogether.
+    """
+    rows = hot_groups(tagged, policy).collect()
+    if not rows:
+        return None
+    schema = "window_start timestamp_ntz, plate string, _slices int, _hot_first timestamp_ntz, _hot_last timestamp_ntz"
+    return tagged.sparkSession.createDataFrame(rows, schema)
+
+
 def assign_slices(passages: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Add ``_slice`` (0 for ordinary groups) and ``_slices`` (NULL for them)."""
     if hot is None:
@@ -121,18 +135,22 @@ def _stitch(rows: DataFrame) -> DataFrame:
     )
 
 
-def neighbours(sliced: DataFrame) -> DataFrame:
+def neighbours(sliced: DataFrame, partitioned: bool = False, stitched: bool = True) -> DataFrame:
     """Distinct passages with their trajectory neighbours and plate count.
 
     ``sliced`` holds cleaned, point-form passages with ``_slice`` and
     ``_slices`` (see :func:`assign_slices`); duplicates are removed here.
+    With ``partitioned`` the rows are already hash-partitioned on window,
+    plate and slice (and stay so), so no further shuffle is needed. Without
+    ``stitched`` no group was sliced, and slices need no stitching.
     Output: the passage columns plus ``prev_passed_at``, ``prev_lat``,
     ``prev_lon``, ``next_passed_at``, ``next_lat``, ``next_lon`` and
     ``passage_count`` (long), for every plate, including single passages.
     """
-    distinct = (
-        sliced.select(*PASSAGE_COLUMNS, "_slice", "_slices").repartition(*GROUP, "_slice").distinct()
-    )
+    rows = sliced.select(*PASSAGE_COLUMNS, "_slice", "_slices")
+    if not partitioned:
+        rows = rows.repartition(*GROUP, "_slice")
+    distinct = rows.distinct()
     w = Window.partitionBy(*GROUP, "_slice").orderBy(*TRAJECTORY_ORDER)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = distinct.select(
@@ -147,7 +165,18 @@ def neighbours(sliced: DataFrame) -> DataFrame:
         F.lead("lon").over(w).alias("_next_lon"),
         F.count(F.lit(1)).over(whole).alias("_slice_rows"),
     )
-    return _stitch(ordered)
+    if stitched:
+        return _stitch(ordered)
+    return ordered.select(
+        *PASSAGE_COLUMNS,
+        F.col("_prev_t").alias("prev_passed_at"),
+        F.col("_prev_lat").alias("prev_lat"),
+        F.col("_prev_lon").alias("prev_lon"),
+        F.col("_next_t").alias("next_passed_at"),
+        F.col("_next_lat").alias("next_lat"),
+        F.col("_next_lon").alias("next_lon"),
+        F.col("_slice_rows").alias("passage_count"),
+    )
 
 
 def trajectory_rows(with_neighbours: DataFrame) -> DataFrame:
