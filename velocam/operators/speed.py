@@ -52,6 +52,18 @@ SPEED_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class Lookups:
+    """The static lookup side of the transform: dimensions and road edges."""
+
+    dims: extract.Dimensions
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables) -> "Lookups":
+        return cls(extract.Dimensions.of(tables), distances.broadcast_edges(tables.distances))
+
+
 @dataclass(frozen=True)
 class Stages:
     """Intermediate frames of the transform, all lazy and sharing one plan."""
@@ -130,10 +142,16 @@ def stages(
     scheme: WindowScheme,
     policy: trajectory.SkewPolicy | None = None,
     limit: int = SPEED_LIMIT,
+    lookups: Lookups | None = None,
 ) -> Stages:
-    """Build every stage of the transform for the windows of ``scheme``."""
+    """Build every stage of the transform for the windows of ``scheme``.
+
+    ``lookups`` reuses size-checked dimensions and edges built earlier
+    (a stream builds them once for all its micro-batches).
+    """
     policy = policy or trajectory.SkewPolicy()
-    dims = extract.Dimensions.of(tables)
+    lookups = lookups or Lookups.of(tables)
+    dims = lookups.dims
     ext = extract.extract_passages(tables, scheme, dims)
     complete = clean.drop_incomplete(ext)
     pruned = clean.prune_columns(complete)
@@ -148,8 +166,7 @@ def stages(
     cleaned = clean.prune_columns(clean.drop_incomplete(joined), ["_slice", "_slices"])
     neigh = trajectory.neighbours(cleaned, partitioned=True, stitched=hot is not None)
     checked = clean.require_numeric_coordinates(neigh)
-    edges = distances.broadcast_edges(tables.distances)
-    resolved_all = resolve(checked, edges)
+    resolved_all = resolve(checked, lookups.edges)
     traj = trajectory.trajectory_rows(checked)
     resolved = trajectory.trajectory_rows(resolved_all)
     output = derive(quality_filters(resolved, limit))
@@ -167,9 +184,10 @@ def passage_speeds(
     scheme: WindowScheme,
     policy: trajectory.SkewPolicy | None = None,
     limit: int = SPEED_LIMIT,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Per-passage average speeds for every window of ``scheme``."""
-    return stages(tables, scheme, policy, limit).output
+    return stages(tables, scheme, policy, limit, lookups).output
 
 
 def publish_columns(speeds: DataFrame, with_id: bool = False, keep: list[str] | None = None) -> DataFrame:
