@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from velocam.functions import columns
 from velocam.jobs.common import HALF_DAY, daily_stages, tables
-from velocam.jobs.speeds_sql import (
-    PASSAGE_SPEEDS_HALF_DAY_SQL,
-    PASSAGE_SPEEDS_SQL,
-    SPEED_CTES,
-    with_daily,
-)
+from velocam.jobs.speeds_sql import SPEED_CTES, SPEED_SELECT, with_daily, with_half_day
 from velocam.operators import speed
 from velocam.operators.clean import PASSAGE_COLUMNS
 
@@ -35,7 +30,8 @@ PUBLISH_COLUMNS_SQL = with_daily(
     " FROM output",
 )
 
-__all__ = ["PASSAGE_SPEEDS_SQL", "PASSAGE_SPEEDS_HALF_DAY_SQL"]
+PASSAGE_SPEEDS_SQL = with_daily(SPEED_CTES, SPEED_SELECT)
+PASSAGE_SPEEDS_HALF_DAY_SQL = with_half_day(SPEED_CTES, SPEED_SELECT)
 
 
 def passage_speeds(spark: SparkSession, root: str) -> DataFrame:

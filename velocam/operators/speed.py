@@ -21,7 +21,7 @@ the skew summary are broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,30 +52,27 @@ SPEED_COLUMNS = [
 ]
 
 
-@dataclass(frozen=True)
 class Lookups:
-    """The static lookup side of the transform: dimensions and road edges."""
+    """The static lookup side of the transform: dimensions and road edges.
 
-    dims: extract.Dimensions
-    edges: DataFrame
+    Each is size-checked and built on first use, then reused (a stream keeps
+    one for all its micro-batches).
+    """
+
+    def __init__(self, tables: Tables) -> None:
+        self.tables = tables
 
     @classmethod
     def of(cls, tables: Tables) -> "Lookups":
-        return cls(extract.Dimensions.of(tables), distances.broadcast_edges(tables.distances))
-
+        return cls(tables)
 
-@dataclass(frozen=True)
-class Stages:
-    """Intermediate frames of the transform, all lazy and sharing one plan."""
+    @cached_property
+    def dims(self) -> extract.Dimensions:
+        return extract.Dimensions.of(self.tables)
 
-    extract: DataFrame
-    complete: DataFrame
-    pruned: DataFrame
-    neighbours: DataFrame
-    trajectory: DataFrame
-    resolved_all: DataFrame
-    resolved: DataFrame
-    output: DataFrame
+    @cached_property
+    def edges(self) -> DataFrame:
+        return distances.broadcast_edges(self.tables.distances)
 
 
 def resolve(trajectory_rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -137,6 +134,84 @@ def derive(kept: DataFrame, carry: list[str] | None = None) -> DataFrame:
     )
 
 
+class Stages:
+    """Intermediate frames of the transform, each built on first use.
+
+    All frames are lazy and share one plan. Building the trajectory stages
+    first probes for hot plate-days (a small job), so jobs that only need
+    the extract never pay for it.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        scheme: WindowScheme,
+        policy: trajectory.SkewPolicy | None = None,
+        limit: int = SPEED_LIMIT,
+        lookups: Lookups | None = None,
+    ) -> None:
+        self.tables = tables
+        self.scheme = scheme
+        self.policy = policy or trajectory.SkewPolicy()
+        self.limit = limit
+        self.lookups = lookups or Lookups(tables)
+
+    @cached_property
+    def extract(self) -> DataFrame:
+        """Window passages with their attributes, plates present."""
+        return extract.extract_passages(self.tables, self.scheme, self.lookups.dims)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        return clean.drop_incomplete(self.extract)
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        return clean.prune_columns(self.complete)
+
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        """Distinct passages with trajectory neighbours and plate counts.
+
+        The narrow source rows are shuffled once, on window, plate and time
+        slice, right after the window filter; the dimension joins, the
+        cleaning, the deduplication and the window all run on that
+        partitioning without another exchange.
+        """
+        plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
+        hot = trajectory.find_hot_groups(plates.select("window_start", "plate", "passed_at"), self.policy)
+        sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
+        joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
+        narrowed = extract.project_extract(joined, ["window_start", "_slice", "_slices"])
+        cleaned = clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice", "_slices"])
+        return trajectory.neighbours(cleaned, partitioned=True, stitched=hot is not None)
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Neighbours, failing on a non-numeric coordinate of a repeat plate."""
+        return clean.require_numeric_coordinates(self.neighbours)
+
+    @cached_property
+    def trajectory(self) -> DataFrame:
+        """Rows of plates with at least two distinct passages in their window."""
+        return trajectory.trajectory_rows(self.checked)
+
+    @cached_property
+    def resolved_all(self) -> DataFrame:
+        """Every distinct passage with distances and whole-second gaps."""
+        return resolve(self.checked, self.lookups.edges)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Trajectory rows with distances and gaps, before the quality filters."""
+        return trajectory.trajectory_rows(self.resolved_all)
+
+    @cached_property
+    def output(self) -> DataFrame:
+        """The per-passage speed rows."""
+        return derive(quality_filters(self.resolved, self.limit))
+
+
 def stages(
     tables: Tables,
     scheme: WindowScheme,
@@ -144,33 +219,8 @@ def stages(
     limit: int = SPEED_LIMIT,
     lookups: Lookups | None = None,
 ) -> Stages:
-    """Build every stage of the transform for the windows of ``scheme``.
-
-    ``lookups`` reuses size-checked dimensions and edges built earlier
-    (a stream builds them once for all its micro-batches).
-    """
-    policy = policy or trajectory.SkewPolicy()
-    lookups = lookups or Lookups.of(tables)
-    dims = lookups.dims
-    ext = extract.extract_passages(tables, scheme, dims)
-    complete = clean.drop_incomplete(ext)
-    pruned = clean.prune_columns(complete)
-    # The main path shuffles the narrow source rows once, on window, plate and
-    # time slice, right after the window filter; the dimension joins, the
-    # cleaning, the deduplication and the window then all run on that
-    # partitioning without another exchange.
-    plates = extract.filter_plate_present(tag_windows(tables.passages, scheme))
-    hot = trajectory.find_hot_groups(plates.select("window_start", "plate", "passed_at"), policy)
-    sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
-    joined = extract.project_extract(extract.join_dimensions(tables, sliced, dims), ["window_start", "_slice", "_slices"])
-    cleaned = clean.prune_columns(clean.drop_incomplete(joined), ["_slice", "_slices"])
-    neigh = trajectory.neighbours(cleaned, partitioned=True, stitched=hot is not None)
-    checked = clean.require_numeric_coordinates(neigh)
-    resolved_all = resolve(checked, lookups.edges)
-    traj = trajectory.trajectory_rows(checked)
-    resolved = trajectory.trajectory_rows(resolved_all)
-    output = derive(quality_filters(resolved, limit))
-    return Stages(ext, complete, pruned, neigh, traj, resolved_all, resolved, output)
+    """Every stage of the transform for the windows of ``scheme``."""
+    return Stages(tables, scheme, policy, limit, lookups)
 
 
 def clean_plates(tables: Tables, scheme: WindowScheme) -> DataFrame:

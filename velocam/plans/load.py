@@ -24,6 +24,7 @@ scratch, so no row is loaded twice.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -94,25 +95,48 @@ def incremental_load(
     The target doubles as the load state: a window is pending when no
     target row has a passage time on its date.
     """
+    clock = _Clock()
     stored = target.read_target(spark, target_path)
     starts = pending_starts(spark, scheme, stored)
     last_id = target.max_id(stored)
+    clock.lap("load state")
     if not starts:
         log.info("no pending window")
         return LoadResult([], [], last_id + 1, spark.createDataFrame([], SPEED_TARGET), None)
 
     st = speed.stages(tables, scheme.restricted(starts), policy, limit)
     frozen = freeze(st, limit)
+    clock.lap("transform and sort")
 
     snaps = snapshot_rows(frozen).withColumnRenamed("snapshot_id", "id")
     snapshots.write_snapshots(speed.publish_columns(snaps, with_id=True, keep=["window_start"]), snapshot_path)
+    clock.lap("snapshots")
 
     rows = speed.publish_columns(target_rows(frozen, last_id), with_id=True)
     days = target.append_days(spark, rows, target_path)
+    clock.lap("append")
 
     report = audit.window_quality_report(st.extract, frozen, limit)
     for r in report.orderBy("window_start").collect():
         log.info("window %s: %s", r["window_start"], {k: v for k, v in r.asDict().items() if k != "window_start"})
+    clock.lap("report")
 
     appended = target.read_target(spark, target_path).where(F.to_date("data_hora").isin(days))
+    log.info("loaded %d windows from id %d; %s", len(starts), last_id + 1, clock)
     return LoadResult(starts, days, last_id + 1, appended, report)
+
+
+class _Clock:
+    """Wall-clock time of the load's steps, for the log."""
+
+    def __init__(self) -> None:
+        self.last = time.perf_counter()
+        self.laps: list[tuple[str, float]] = []
+
+    def lap(self, step: str) -> None:
+        now = time.perf_counter()
+        self.laps.append((step, now - self.last))
+        self.last = now
+
+    def __str__(self) -> str:
+        return ", ".join(f"{step} {seconds:.1f} s" for step, seconds in self.laps)
