@@ -42,3 +42,16 @@ def test_dimensions_are_broadcast(executed_plan):
     final = executed_plan.split("Initial Plan")[0]
     assert "SortMergeJoin" not in final
     assert final.count("BroadcastHashJoin") >= 4
+
+
+def test_hot_groups_reuse_the_single_shuffle(spark, data_dir):
+    from velocam.operators.trajectory import SkewPolicy
+
+    t = Tables.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    df = speed.passage_speeds(t, DAILY, SkewPolicy(split_rows=10, max_groups=100, max_slices=8))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    lines = final.splitlines()
+    shuffles = [line for line in lines if "Exchange hashpartitioning(window_start" in line and "_slice" in line]
+    assert len(shuffles) == 1
+    assert any("ReusedExchange" in line and "passed_at" in line for line in lines)

@@ -83,3 +83,15 @@ def test_windows_batched_or_singly_agree(source):
     for p in parts[1:]:
         singly = singly.unionByName(p)
     _same(together, singly)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, source):
+    def rows_in(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        return sorted(speed.passage_speeds(source, FEW_DAYS).collect())
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        assert rows_in("America/Sao_Paulo") == rows_in("UTC") == rows_in("Asia/Kolkata")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

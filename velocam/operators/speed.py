@@ -184,7 +184,7 @@ class Stages:
         joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
         narrowed = extract.project_extract(joined, ["window_start", "_slice", "_slices"])
         cleaned = clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice", "_slices"])
-        return trajectory.neighbours(cleaned, partitioned=True, stitched=hot is not None)
+        return trajectory.neighbours(cleaned, hot, partitioned=True)
 
     @cached_property
     def checked(self) -> DataFrame:

@@ -100,16 +100,19 @@ def assign_slices(passages: DataFrame, hot: DataFrame | None) -> DataFrame:
     return df.withColumn("_slice", piece).drop("_hot_first", "_hot_last")
 
 
-def _stitch(rows: DataFrame) -> DataFrame:
-    """Join each hot slice's neighbours across slice edges, and the group count."""
-    # The summary reads the window's own output (its slice row count), so the
-    # hot-row filter stays above the window and the branch reuses the main
-    # shuffle instead of scanning and shuffling the hot rows a second time.
+def _stitch(distinct: DataFrame, ordered: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join each hot slice's neighbours across slice edges, and the group count.
+
+    The per-slice summary is built from the distinct rows of the hot groups
+    only, picked by an inner broadcast join with the hot-group list: the join
+    stays above the deduplication, so this branch reuses the main shuffle,
+    and only hot rows are sorted again.
+    """
     edge = F.struct(*[F.col(c) for c in TRAJECTORY_ORDER])
     per_slice = (
-        rows.where(F.col("_slices").isNotNull())
+        distinct.join(F.broadcast(hot.select(*GROUP)), GROUP, "inner")
         .groupBy(*GROUP, "_slice")
-        .agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.max("_slice_rows").alias("_rows"))
+        .agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.count(F.lit(1)).alias("_rows"))
     )
     sw = Window.partitionBy(*GROUP).orderBy("_slice")
     whole = sw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -120,7 +123,7 @@ def _stitch(rows: DataFrame) -> DataFrame:
         F.lead("_first").over(sw).alias("_after"),
         F.sum("_rows").over(whole).alias("_group_rows"),
     )
-    joined = rows.join(F.broadcast(summary), [*GROUP, "_slice"], "left")
+    joined = ordered.join(F.broadcast(summary), [*GROUP, "_slice"], "left")
     first_in_slice = F.col("_prev_t").isNull()
     last_in_slice = F.col("_next_t").isNull()
     return joined.select(
@@ -135,14 +138,15 @@ def _stitch(rows: DataFrame) -> DataFrame:
     )
 
 
-def neighbours(sliced: DataFrame, partitioned: bool = False, stitched: bool = True) -> DataFrame:
+def neighbours(sliced: DataFrame, hot: DataFrame | None = None, partitioned: bool = False) -> DataFrame:
     """Distinct passages with their trajectory neighbours and plate count.
 
     ``sliced`` holds cleaned, point-form passages with ``_slice`` and
     ``_slices`` (see :func:`assign_slices`); duplicates are removed here.
     With ``partitioned`` the rows are already hash-partitioned on window,
-    plate and slice (and stay so), so no further shuffle is needed. Without
-    ``stitched`` no group was sliced, and slices need no stitching.
+    plate and slice (and stay so), so no further shuffle is needed. ``hot``
+    is the list of sliced groups (see :func:`find_hot_groups`); without it
+    every group is one slice and nothing needs stitching.
     Output: the passage columns plus ``prev_passed_at``, ``prev_lat``,
     ``prev_lon``, ``next_passed_at``, ``next_lat``, ``next_lon`` and
     ``passage_count`` (long), for every plate, including single passages.
@@ -165,8 +169,8 @@ def neighbours(sliced: DataFrame, partitioned: bool = False, stitched: bool = Tr
         F.lead("lon").over(w).alias("_next_lon"),
         F.count(F.lit(1)).over(whole).alias("_slice_rows"),
     )
-    if stitched:
-        return _stitch(ordered)
+    if hot is not None:
+        return _stitch(distinct, ordered, hot)
     return ordered.select(
         *PASSAGE_COLUMNS,
         F.col("_prev_t").alias("prev_passed_at"),
