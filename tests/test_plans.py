@@ -53,5 +53,6 @@ def test_hot_groups_reuse_the_single_shuffle(spark, data_dir):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     lines = final.splitlines()
     shuffles = [line for line in lines if "Exchange hashpartitioning(window_start" in line and "_slice" in line]
-    assert len(shuffles) == 1
-    assert any("ReusedExchange" in line and "passed_at" in line for line in lines)
+    reused = [line for line in shuffles if "ReusedExchange" in line]
+    assert len(shuffles) - len(reused) == 1
+    assert len(reused) == 1
