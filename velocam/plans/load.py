@@ -97,7 +97,8 @@ def incremental_load(
     """
     clock = _Clock()
     stored = target.read_target(spark, target_path)
-    starts = pending_starts(spark, scheme, stored)
+    loaded = target.stored_days(spark, target_path, scheme.first_day, scheme.last_day)
+    starts = pending_starts(spark, scheme, stored, loaded)
     last_id = target.max_id(stored)
     clock.lap("load state")
     if not starts:

@@ -155,18 +155,24 @@ def loaded_days(history: DataFrame, ts: str = "data_hora") -> DataFrame:
     return history.select(F.to_date(ts).alias("day")).where(F.col("day").isNotNull()).distinct()
 
 
-def pending_windows(spark: SparkSession, scheme: WindowScheme, history: DataFrame) -> DataFrame:
+def pending_windows(
+    spark: SparkSession, scheme: WindowScheme, history: DataFrame, loaded: DataFrame | None = None
+) -> DataFrame:
     """Windows of ``scheme`` whose calendar date has no loaded row.
 
     The window table holds one row per window, so the anti-join's probe
-    side is tiny; the loaded days come from a partial aggregation.
+    side is tiny; the loaded days come from a partial aggregation of
+    ``history``, or directly from ``loaded`` (a ``day`` column) when given.
     """
-    return scheme.windows(spark).join(loaded_days(history), "day", "left_anti")
+    days = loaded if loaded is not None else loaded_days(history)
+    return scheme.windows(spark).join(days, "day", "left_anti")
 
 
-def pending_starts(spark: SparkSession, scheme: WindowScheme, history: DataFrame) -> list[datetime]:
+def pending_starts(
+    spark: SparkSession, scheme: WindowScheme, history: DataFrame, loaded: DataFrame | None = None
+) -> list[datetime]:
     """Collect the pending window starts: at most one value per window."""
-    rows = pending_windows(spark, scheme, history).select("window_start").collect()
+    rows = pending_windows(spark, scheme, history, loaded).select("window_start").collect()
     return sorted(r["window_start"] for r in rows)
 
 

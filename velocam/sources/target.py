@@ -34,6 +34,21 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], SPEED_TARGET)
 
 
+def stored_days(spark: SparkSession, path: str, first_day, last_day) -> DataFrame:
+    """Days of ``first_day..last_day`` with rows in the target.
+
+    Read from the day partition values only, pruned to the range, so the
+    cost does not grow with the rows already loaded.
+    """
+    try:
+        stored = spark.read.schema(SPEED_TARGET_STORED).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], "day date")
+    return stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).select("day").distinct()
+
+
 def max_id(target: DataFrame) -> int:
     """Highest id in the target, 0 when it is empty."""
     return int(target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).first()["max_id"])
