@@ -121,3 +121,12 @@ def test_a_loaded_morning_skips_both_halves(spark):
     pending = [r.window_start for r in pending_windows(spark, JUNE_HALVES, history).orderBy("window_start").collect()]
     assert pending == [at("2023-06-02 00:00:00"), at("2023-06-02 12:00:00")]
     assert [r.day for r in pending_windows(spark, JUNE, history).collect()] == [date(2023, 6, 2)]
+
+
+def test_jdbc_window_predicates():
+    from velocam.sources.tables import window_predicates
+
+    daily = window_predicates("t", [datetime(2023, 2, 1)], 24, closed_daily=True)
+    assert daily == ["t >= '2023-02-01 00:00:00' AND t <= '2023-02-01 23:59:59'"]
+    halves = window_predicates("t", [datetime(2023, 2, 1, 12)], 12)
+    assert halves == ["t >= '2023-02-01 12:00:00' AND t < '2023-02-02 00:00:00'"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,16 @@ def read_jdbc_table(
     name: str,
     properties: dict[str, str] | None = None,
     predicates: list[str] | None = None,
+    source_columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read one source table over JDBC with its declared schema.
 
     ``predicates`` splits the read into one partition per ``WHERE`` clause,
     for example one per load window, so executors read windows in parallel.
-    Source column names are mapped positionally onto the declared names, and
-    ``preferTimestampNTZ`` keeps passage times zone-less.
+    ``source_columns`` maps each declared name to the database's column
+    name; without it, columns are taken in stored order (as for the routing
+    table, whose 13 columns are fixed). ``preferTimestampNTZ`` keeps
+    passage times zone-less.
     """
     schema = SOURCE_SCHEMAS[name]
     props = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
@@ -52,10 +56,30 @@ def read_jdbc_table(
         df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
-    df = df.toDF(*schema.fieldNames())
+    if source_columns:
+        df = df.select(*[F.col(source_columns[f.name]).alias(f.name) for f in schema.fields])
+    else:
+        df = df.toDF(*schema.fieldNames())
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def window_predicates(column: str, starts: list, width_hours: int, closed_daily: bool = False) -> list[str]:
+    """One JDBC ``WHERE`` clause per load window, for :func:`read_jdbc_table`.
+
+    Daily windows that close at ``23:59:59`` use ``<=`` on that second;
+    other windows are half-open.
+    """
+    out = []
+    for s in starts:
+        if closed_daily:
+            end = s + timedelta(hours=23, minutes=59, seconds=59)
+            out.append(f"{column} >= '{s:%Y-%m-%d %H:%M:%S}' AND {column} <= '{end:%Y-%m-%d %H:%M:%S}'")
+        else:
+            end = s + timedelta(hours=width_hours)
+            out.append(f"{column} >= '{s:%Y-%m-%d %H:%M:%S}' AND {column} < '{end:%Y-%m-%d %H:%M:%S}'")
+    return out
+
+
 @dataclass(frozen=True)
 class Tables:
     """The source tables of one camera database."""
