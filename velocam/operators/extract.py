@@ -11,6 +11,7 @@ joined by the planner's own choice instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ EXTRACT_COLUMNS = [
 ]
 
 
+def within_bounds(frames: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
+    """For each ``name: (frame, max_rows)``, whether the frame has at most ``max_rows`` rows.
+
+    All checks run as one job, and each reads at most ``max_rows + 1`` rows.
+    """
+    parts = [df.limit(bound + 1).select(F.lit(name).alias("_name")) for name, (df, bound) in frames.items()]
+    counted = reduce(DataFrame.unionByName, parts).groupBy("_name").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = {r["_name"]: r["_rows"] for r in counted.collect()}
+    return {name: rows.get(name, 0) <= bound for name, (_, bound) in frames.items()}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
@@ -70,10 +82,25 @@ class Dimensions:
     classes: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables) -> "Dimensions":
-        equipment = tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no")
-        classes = tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc")
-        return cls(bounded_broadcast(equipment), bounded_broadcast(lane_attributes(tables)), bounded_broadcast(classes))
+    def of(cls, tables: Tables, small: dict[str, bool] | None = None) -> "Dimensions":
+        """The lookups, each broadcast if within bounds.
+
+        ``small`` gives the outcome of the size checks when they were
+        already run (see :func:`dimension_frames`).
+        """
+        frames = dimension_frames(tables)
+        small = small or within_bounds({k: (v, DIMENSION_BROADCAST_ROWS) for k, v in frames.items()})
+        picked = {k: F.broadcast(v) if small[k] else v for k, v in frames.items()}
+        return cls(picked["equipment"], picked["lanes"], picked["classes"])
+
+
+def dimension_frames(tables: Tables) -> dict[str, DataFrame]:
+    """The three lookup tables in the shape the fact table joins them."""
+    return {
+        "equipment": tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no"),
+        "lanes": lane_attributes(tables),
+        "classes": tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc"),
+    }
 
 
 def join_dimensions(tables: Tables, passages: DataFrame | None = None, dims: Dimensions | None = None) -> DataFrame:

@@ -66,13 +66,21 @@ class Lookups:
     def of(cls, tables: Tables) -> "Lookups":
         return cls(tables)
 
+    @cached_property
+    def _small(self) -> dict[str, bool]:
+        """Size checks of every lookup table, run together as one job."""
+        frames = {k: (v, extract.DIMENSION_BROADCAST_ROWS) for k, v in extract.dimension_frames(self.tables).items()}
+        frames["distances"] = (self.tables.distances, distances.EDGE_BROADCAST_ROWS)
+        return extract.within_bounds(frames)
+
     @cached_property
     def dims(self) -> extract.Dimensions:
-        return extract.Dimensions.of(self.tables)
+        return extract.Dimensions.of(self.tables, self._small)
 
     @cached_property
     def edges(self) -> DataFrame:
-        return distances.broadcast_edges(self.tables.distances)
+        edges = distances.directed_edges(self.tables.distances)
+        return F.broadcast(edges) if self._small["distances"] else edges
 
 
 def resolve(trajectory_rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -179,7 +187,8 @@ class Stages:
         partitioning without another exchange.
         """
         plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
-        hot = trajectory.find_hot_groups(plates.select("window_start", "plate", "passed_at"), self.policy)
+        probe = plates.select("window_start", "plate", "passed_at")
+        hot = trajectory.find_hot_groups(probe, self.policy, source=self.tables.passages)
         sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
         joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
         narrowed = extract.project_extract(joined, ["window_start", "_slice", "_slices"])

@@ -72,13 +72,17 @@ def hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame:
     )
 
 
-def find_hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame | None:
+def find_hot_groups(tagged: DataFrame, policy: SkewPolicy, source: DataFrame | None = None) -> DataFrame | None:
     """The hot groups as a small in-memory frame, or None when there are none.
 
     The list has at most ``policy.max_groups`` rows, so collecting it is
     safe; deciding on the driver lets a plan without skew skip the slicing
-    and stitching altogether.
+    and stitching altogether. When ``source`` (the table ``tagged`` comes
+    from) holds no more than ``split_rows`` rows in all, no group can be hot
+    and the probe is skipped; that check reads at most ``split_rows + 1`` rows.
     """
+    if source is not None and source.limit(policy.split_rows + 1).count() <= policy.split_rows:
+        return None
     rows = hot_groups(tagged, policy).collect()
     if not rows:
         return None
