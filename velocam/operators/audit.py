@@ -147,6 +147,7 @@ def dangling_dimension_keys(tables: Tables) -> DataFrame:
 def plate_skew_top(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` plate-windows with the most distinct passages, ranked."""
     top = counts.orderBy(F.desc("passage_count"), "window_start", "plate").limit(k)
+    # Ranking the k rows left after the distributed top-k needs no partitioning.
     w = Window.orderBy(F.desc("passage_count"), "window_start", "plate")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "window_start", "plate", "passage_count")
 

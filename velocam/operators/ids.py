@@ -54,6 +54,8 @@ def positions(
         rows = frozen.where(where).withColumn("_local", _local_index())
     keys = ["_part", *restart_by]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    # The counts hold one row per partition (and restart value), so this
+    # running sum stays small even without restart columns to partition by.
     before = Window.partitionBy(*restart_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per partition and restart value: bounded by the partition count
