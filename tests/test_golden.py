@@ -94,8 +94,10 @@ def test_load_ids_and_snapshot(spark, golden, workdir):
         *[F.col(f.name) if f.name in ("id", "data_hora") else F.lit(None).cast(f.dataType).alias(f.name) for f in SPEED_TARGET.fields]
     )
     target.write_target(seed, f"{workdir}/target")
-    result = incremental_load(spark, golden, f"{workdir}/target", f"{workdir}/snapshots", JUNE)
+    lines = []
+    result = incremental_load(spark, golden, f"{workdir}/target", f"{workdir}/snapshots", JUNE, report_to=lines.append)
     assert result.first_id == 101
+    assert len(lines) == 2 and "output_rows=9" in lines[0] and "rejected_rows=4" in lines[0]
     loaded = [(r.id, r.placa_veiculo, r.hora_minuto) for r in result.appended.orderBy("id").collect()]
     assert loaded == [(t, p, h) for _, t, p, h, *_ in EXPECTED]
     snap = snapshots.read_snapshots(spark, f"{workdir}/snapshots", JUNE).orderBy("id").collect()

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -89,12 +90,15 @@ def incremental_load(
     scheme: WindowScheme,
     policy: SkewPolicy | None = None,
     limit: int = speed.SPEED_LIMIT,
+    report_to: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Load every pending window of ``scheme`` into the target at ``target_path``.
 
     The target doubles as the load state: a window is pending when no
-    target row has a passage time on its date.
+    target row has a passage time on its date. Per-window stage counts go
+    to ``report_to`` (one line per window; the module logger by default).
     """
+    report_to = report_to or log.info
     clock = _Clock()
     stored = target.read_target(spark, target_path)
     loaded = target.stored_days(spark, target_path, scheme.first_day, scheme.last_day)
@@ -119,7 +123,8 @@ def incremental_load(
 
     report = audit.window_quality_report(st.extract, frozen, limit)
     for r in report.orderBy("window_start").collect():
-        log.info("window %s: %s", r["window_start"], {k: v for k, v in r.asDict().items() if k != "window_start"})
+        counts = ", ".join(f"{k}={v}" for k, v in r.asDict().items() if k != "window_start")
+        report_to(f"window {r['window_start']}: {counts}")
     clock.lap("report")
 
     appended = target.read_target(spark, target_path).where(F.to_date("data_hora").isin(days))
