@@ -130,3 +130,15 @@ def test_jdbc_window_predicates():
     assert daily == ["t >= '2023-02-01 00:00:00' AND t <= '2023-02-01 23:59:59'"]
     halves = window_predicates("t", [datetime(2023, 2, 1, 12)], 12)
     assert halves == ["t >= '2023-02-01 12:00:00' AND t < '2023-02-02 00:00:00'"]
+
+
+def test_tables_stored_as_folders_are_found(spark, workdir):
+    from velocam.sources.schemas import SOURCE_SCHEMAS
+    from velocam.sources.tables import Tables
+
+    for name, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{workdir}/{name}")
+    t = Tables.from_folder(spark, workdir)
+    assert t.passages.schema == SOURCE_SCHEMAS["passages"]
+    assert t.distances.columns[:3] == ["id", "from_camera", "from_lat"]
+    assert speed.passage_speeds(t, JUNE).count() == 0
