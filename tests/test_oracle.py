@@ -29,7 +29,7 @@ ODD = [
 
 
 def test_catalogue_is_complete():
-    assert len(JOBS) >= 60
+    assert len(JOBS) == 61
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.jobs.common import DAILY, HALF_DAY, daily_stages, tables
-from velocam.jobs.speeds_sql import COMPLETE, DISTINCT, PRUNED, SPEED_CTES, with_daily
+from velocam.jobs.speeds_sql import SPEED_CTES, with_daily
 from velocam.operators import audit, speed
 from velocam.operators.clean import PASSAGE_COLUMNS
 from velocam.plans import load
@@ -71,12 +71,7 @@ ROW_COUNTS_SQL = with_daily(
     SPEED_CTES,
     " SELECT (SELECT count(*) FROM distances) AS distance_rows, (SELECT count(*) FROM output) AS output_rows",
 )
-PLATE_SKEW_TOP_SQL = with_daily(
-    COMPLETE + "," + PRUNED + "," + DISTINCT,
-    " SELECT CAST(row_number() OVER (ORDER BY passage_count DESC, window_start, plate) AS INTEGER) AS rank,"
-    " window_start, plate, passage_count FROM (SELECT window_start, plate, count(*) AS passage_count"
-    " FROM distinct_passages GROUP BY window_start, plate) ORDER BY passage_count DESC, window_start, plate LIMIT 10",
-)
+
 
 
 
