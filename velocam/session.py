@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -13,7 +12,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder must be reachable by every executor (HDFS, object storage or
     a shared mount). It is read from the session and only registered with
-    the context when the context has none yet.
+    the context when the context has none yet; a session without the setting
+    uses a folder in its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,10 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        # A single-machine session: its own disk is shared by every executor.
-        configured = tempfile.mkdtemp(prefix="velocam-checkpoints-")
+        # Spark writes managed tables to the warehouse, so every executor reaches it.
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -34,6 +32,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage at a table that outlives lost executors, so later steps
+    neither recompute ``df`` nor see other values of its random columns.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are written for."""
     builder = (
