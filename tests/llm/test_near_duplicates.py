@@ -74,7 +74,7 @@ def test_estimate_follows_the_true_similarity():
                 a, b = np.sort(pool[alone:]), np.sort(pool[: size - alone])
                 true = len(np.intersect1d(a, b)) / size
                 x, y = ([sketch(s).tobytes()] for s in (a, b))
-                errors.append(estimated_similarity.func(x, y)[0] - true)
+                errors.append(estimated_similarity(x, y)[0] - true)
             assert abs(np.mean(errors)) < 0.05
 
 

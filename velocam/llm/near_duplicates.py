@@ -26,7 +26,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from velocam.llm.components import connected_components
 from velocam.llm.words import SPACED, mixed, shingle_hashes, slices, word_hashes
@@ -110,7 +109,6 @@ def band_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "registers").mapInPandas(run, "key long, node long")
 
 
-@F.pandas_udf(DoubleType())
 def estimated_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Jaccard similarity that two sketches suggest, without agreements by chance."""
     if not len(a):
@@ -173,7 +171,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     sketched = nodes.select("node", "size", "registers")
     pairs = mates.join(sketched, "node").join(sketched.toDF("first", "first_size", "first_registers"), "first")
-    pairs = pairs.withColumn("similarity", estimated_similarity("registers", "first_registers"))
+    # Not deterministic for Spark, which would else compute it twice: to filter and to return it.
+    estimate = F.pandas_udf(estimated_similarity, "double").asNondeterministic()
+    pairs = pairs.withColumn("similarity", estimate("registers", "first_registers"))
     pairs = pairs.where(may_link(F.col("similarity"), F.col("size"), F.col("first_size"), percent)).select("node", "first", "similarity")
     likely = stored(pairs, "near-pairs")
     best = likely.groupBy("node").agg(F.max_by("first", F.struct("similarity", "first")).alias("first"))

@@ -113,7 +113,8 @@ def mask_secrets(documents: DataFrame, vocabulary: str, limit: float = CHARACTER
             yield pd.Series(out, dtype=object)
 
     changed = ~F.col("text").eqNullSafe(F.col("masked_text"))
-    named = documents.withColumn("masked_text", masked("text"))
+    # Not deterministic for Spark, which would else mask once for each use of the column.
+    named = documents.withColumn("masked_text", masked.asNondeterministic()("text"))
     if "n_chars" in documents.columns:
         length = F.when(changed, F.length("masked_text")).otherwise(F.col("n_chars"))
         named = named.withColumn("n_chars", length.cast(documents.schema["n_chars"].dataType))

@@ -109,7 +109,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "tox
         parts = slices([pd.DataFrame({"text": texts})])
         return pd.Series(np.concatenate([*(shared.value.scores(p["text"].tolist()) for p in parts), np.empty(0)]))
 
-    return documents.withColumn(column, score("text"))
+    # Not deterministic for Spark, which would else score twice where a filter follows.
+    return documents.withColumn(column, score.asNondeterministic()("text"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

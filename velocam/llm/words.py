@@ -25,7 +25,7 @@ def _table(is_gap) -> bytes:
 ALPHANUMERIC = _table(lambda c: not chr(c).isalnum())
 SPACED = _table(lambda c: c == 32 or 9 <= c <= 13)
 
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 _BYTE_VALUES = np.random.default_rng(20230201).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C13
 _powers: dict[int, np.ndarray] = {}
@@ -87,7 +87,7 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
-def slices(frames: Iterable[pd.DataFrame], column: str = "text", characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def slices(frames: Iterable[pd.DataFrame], column: str = "text", characters: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut batches into runs of rows whose texts hold about ``characters`` in all.
 
     A run has one row at least, so a single very long text stays whole.
