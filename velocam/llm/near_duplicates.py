@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm.components import connected_components
+from velocam.llm.id_filter import only
 from velocam.llm.words import SPACED, mixed, shingle_hashes, slices, word_hashes
 from velocam.session import stored
 
@@ -186,7 +187,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             sets = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), width)]
             yield pd.DataFrame({"node": frame["doc_id"], "shingles": sets})
 
-    texts = documents.select("doc_id", "text").join(involved, F.col("doc_id") == F.col("node"), "left_semi")
+    texts = only(documents.select("doc_id", "text"), involved.toDF("doc_id"))
     sets = stored(texts.mapInPandas(full_sets, "node long, shingles binary"), "near-sets")
 
     @F.pandas_udf("boolean")
