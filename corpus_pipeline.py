@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
+from velocam.llm.documents import read_texts, small_batches
 from velocam.llm.id_filter import without
 from velocam.llm.tokens import vocabulary_file
 from velocam.session import stored
@@ -18,6 +19,7 @@ from velocam.session import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic, judged by what the labels teach."""
+    small_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = toxicity.with_toxicity(docs, model, "_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
@@ -25,23 +27,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
+    small_batches(spark)
     groups = near_duplicates.near_duplicates(docs)
     return without(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "dropped"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
+    small_batches(spark)
     found = decontamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return without(docs, stored(found.where("contaminated").select("doc_id"), "dropped"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
+    small_batches(spark)
     return secret_scan.mask_secrets(docs, vocabulary_file())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in a sequence of 2048 tokens."""
+    small_batches(spark)
     return packing.pack(packing.token_pieces(docs, vocabulary_file()))
 
 
@@ -56,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages in order to the table ``documents`` in ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
     return docs

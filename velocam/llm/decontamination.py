@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.llm.documents import read_texts
 from velocam.llm.words import shingle_hashes, slices, word_hashes
 
 WINDOW = 10
@@ -195,6 +196,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document under ``root`` comes from the benchmark there."""
-    found = find_contamination(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = find_contamination(read_texts(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
     digest = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm.components import connected_components
+from velocam.llm.documents import read_texts
 from velocam.llm.id_filter import only
 from velocam.llm.words import SPACED, mixed, shingle_hashes, slices, word_hashes
 from velocam.session import stored
@@ -233,5 +234,5 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents under ``root`` by their word pairs; one of each is kept."""
-    found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), width=2)
+    found = near_duplicates(read_texts(spark, root), width=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.llm.documents import read_texts
 from velocam.llm.tokens import load_encoding, ordinary_ids, vocabulary_file
 from velocam.session import stored
 
@@ -231,5 +232,5 @@ def pack(
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of ``documents`` under ``root`` with its place in a 2048-token sequence."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     return pack(token_pieces(documents, vocabulary_file()))

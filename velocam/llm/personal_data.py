@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.llm.documents import read_texts
 from velocam.session import stored
 
 # The order in which spans are listed.
@@ -167,7 +168,7 @@ def span_list(spans: Column) -> Column:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document under ``root``: counts by pattern, and where it is."""
-    found = find_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
+    found = find_personal_data(read_texts(spark, root))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != "learned")
     counts = [count(kind) for kind in KINDS[:-1]]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm.decontamination import Lookup
+from velocam.llm.documents import read_texts
 from velocam.llm.labelled import FollowTheLeader, held_out, index_terms, sigmoid, training_sample
 from velocam.llm.words import GAP, mixed, shingle_hashes, slices, word_hashes
 
@@ -99,5 +100,5 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document under ``root``, learnt from the labels there."""
-    scores = score_quality(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
+    scores = score_quality(read_texts(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

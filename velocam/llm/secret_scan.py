@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.llm.documents import read_texts
 from velocam.llm.tokens import load_encoding, ordinary_ids, vocabulary_file
 
 # The order in which spans that start together are listed.
@@ -128,7 +129,7 @@ def span_list(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document under ``root``: counts by pattern, and where they are."""
-    found = find_secrets(spark.read.parquet(f"{root}/documents.parquet"), vocabulary_file())
+    found = find_secrets(read_texts(spark, root), vocabulary_file())
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(

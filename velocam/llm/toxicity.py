@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm.decontamination import Lookup
+from velocam.llm.documents import read_texts
 from velocam.llm.labelled import FollowTheLeader, held_out, index_terms, sigmoid, training_sample
 from velocam.llm.words import slices, word_hashes
 
@@ -115,7 +116,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "tox
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document under ``root``, learnt from the labels there."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
+    documents = read_texts(spark, root)
     model = train(documents, spark.read.parquet(f"{root}/labels.parquet"))
     scores = with_toxicity(documents.select("doc_id", "text"), model, "score")
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.llm.documents import read_texts
 from velocam.session import fresh_folder
 
 # Payloads of fewer bytes are stored again rather than referred to.
@@ -164,5 +165,5 @@ def read_pages(index: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every row of ``pages`` under ``root`` and return what the archives hold."""
     folder = fresh_folder(spark, "warc")
-    write_archives(spark.read.parquet(f"{root}/pages.parquet"), f"{folder}/streams")
+    write_archives(read_texts(spark, root, "pages"), f"{folder}/streams")
     return read_pages(normalise(spark, f"{folder}/streams", f"{folder}/members")).drop("html")
