@@ -123,7 +123,8 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["archive", "offset", "length", "record_id", "record_type"])
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    archives.repartition("path").mapInPandas(rewrite, INDEX).write.parquet(f"{target}/index")
+    # A number of partitions is given, as Spark would else merge them: paths are short, files are not.
+    archives.repartition(max(1, archives.count()), "path").mapInPandas(rewrite, INDEX).write.parquet(f"{target}/index")
     return spark.read.schema(INDEX).parquet(f"{target}/index")
 
 
@@ -159,7 +160,10 @@ def read_pages(index: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]).astype({"refers_to": "Int64"})
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    return index.mapInPandas(read, schema)
+    # Members of an archive are read in their order, and archives by as many tasks as there are.
+    archives = index.agg(F.count_distinct("archive")).first()[0]
+    spread = index.repartition(max(1, archives), "archive").sortWithinPartitions("archive", "offset")
+    return spread.mapInPandas(read, schema)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
