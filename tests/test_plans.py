@@ -48,7 +48,7 @@ def test_hot_groups_reuse_the_single_shuffle(spark, data_dir):
     from velocam.operators.trajectory import SkewPolicy
 
     t = Tables.from_folder(spark, os.path.join(data_dir, "sf0.001"))
-    df = speed.passage_speeds(t, DAILY, SkewPolicy(split_rows=10, max_groups=100, max_slices=8))
+    df = speed.passage_speeds(t, DAILY, SkewPolicy(split_rows=10))
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     lines = final.splitlines()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from velocam.functions.columns import SORT_KEY
 from velocam.operators import ids, speed
-from velocam.operators.trajectory import SkewPolicy
+from velocam.operators.speed import clean_plates
+from velocam.operators.trajectory import SkewPolicy, assign_slices, hot_groups
 from velocam.plans import load
-from velocam.plans.windows import DailyWindows
+from velocam.plans.windows import DailyWindows, HalfDayWindows
 from velocam.sources.tables import Tables
 
 FEB = DailyWindows(date(2023, 2, 1), date(2023, 2, 28))
@@ -32,18 +33,25 @@ def _same(a, b):
 def test_splitting_hot_plates_changes_nothing(source):
     plain = speed.passage_speeds(source, FEB)
     # Cut every plate-day above 40 reads into time slices.
-    split = speed.passage_speeds(source, FEB, SkewPolicy(split_rows=40, max_groups=500, max_slices=64))
+    split = speed.passage_speeds(source, FEB, SkewPolicy(split_rows=40))
     _same(plain, split)
 
 
-def test_hot_groups_are_found_and_bounded(source):
-    from velocam.operators.speed import clean_plates
-    from velocam.operators.trajectory import hot_groups
-
-    hot = hot_groups(clean_plates(source, FEB), SkewPolicy(split_rows=40, max_groups=5, max_slices=3)).collect()
-    assert len(hot) == 5
-    assert {r.plate for r in hot} == {"0000000"}
-    assert all(r._slices == 3 for r in hot)
+def test_every_hot_group_is_split_by_row_count(source):
+    halves = HalfDayWindows(date(2023, 2, 1), date(2023, 2, 28))
+    reads = clean_plates(source, halves)
+    counts = {(r.window_start, r.plate): r["count"] for r in reads.groupBy("window_start", "plate").count().collect()}
+    hot = hot_groups(reads, SkewPolicy(split_rows=25))
+    sliced = assign_slices(reads, hot).groupBy("window_start", "plate", "_slice").count().collect()
+    slices = {}
+    for r in sliced:
+        slices.setdefault((r.window_start, r.plate), {})[r._slice] = r["count"]
+    expected = {group for group, n in counts.items() if n > 25}
+    assert len(expected) > 32 and {group for group, s in slices.items() if len(s) > 1} == expected
+    # Reads of one second stay together, so a slice can be a little over the limit.
+    assert all(max(s.values()) <= 25 + 10 for s in slices.values())
+    plain = speed.passage_speeds(source, halves)
+    _same(plain, speed.passage_speeds(source, halves, SkewPolicy(split_rows=25)))
 
 
 def test_repeated_input_rows_change_nothing(source):

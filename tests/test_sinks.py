@@ -28,6 +28,8 @@ def test_snapshot_round_trip_is_exact(spark, workdir):
         _row(0, "2023-06-01 08:00:00.000001", "P1", "  leading and trailing  "),
         _row(1, "2023-06-01 09:30:00.123456", "P1", "line\nbreak"),
         _row(0, "2023-06-02 10:00:00", "P2", ""),
+        _row(1, "2023-06-02 10:00:00", "\\N", '"\\N"'),
+        _row(2, "2023-06-02 10:00:00", " ", '"'),
     ]
     published = spark.createDataFrame(rows, SPEED_TARGET).withColumn("window_start", F.to_date("data_hora").cast("timestamp_ntz"))
     path = f"{workdir}/snaps"

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, tables
-from velocam.functions.columns import hour_minute, metres_to_km, micros_between, round_half_even_3, average_speed
+from velocam.functions.columns import DECIMAL_NUMBER, hour_minute, metres_to_km, micros_between, round_half_even_3, average_speed
 from velocam.operators import speed
+from velocam.operators.distances import edge_conflicts
 from velocam.plans.windows import DailyWindows, HalfDayWindows, pending_windows, tag_windows
 
 JUNE = DailyWindows(date(2023, 6, 1), date(2023, 6, 2))
@@ -79,6 +80,17 @@ def test_non_numeric_coordinate_on_a_repeat_plate_fails(spark):
     assert speed.passage_speeds(tables(spark, rows[:1], edges=[], sites=sites), JUNE).count() == 0
 
 
+def test_a_line_break_is_no_part_of_a_number(spark):
+    rows = spark.createDataFrame([("-19.9",), ("-19.9\n",), ("+1",), ("1.",), ("",)], "c string")
+    assert [r.c for r in rows.where(F.col("c").rlike(DECIMAL_NUMBER)).collect()] == ["-19.9", "+1"]
+
+
+def test_conflicting_pairs_are_reported(spark):
+    edges = [("A", "B", 1000), ("A", "B", 1001), ("B", "A", 5), ("B", "A", 5)]
+    found = edge_conflicts(tables(spark, [], edges=edges).distances).collect()
+    assert [(r.from_lat, r.to_lat, r.distinct_values) for r in found] == [("-19.90", "-19.91", 2)]
+
+
 def test_conflicting_distances_fail(spark):
     rows = [(at("2023-06-01 08:00:00"), "P1", "A", 50, 45), (at("2023-06-01 08:01:00"), "P1", "B", 50, 45)]
     t = tables(spark, rows, edges=[("A", "B", 1000), ("A", "B", 1100)])
@@ -138,7 +150,7 @@ def test_tables_stored_as_folders_are_found(spark, workdir):
 
     for name, schema in SOURCE_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{workdir}/{name}")
-    t = Tables.from_folder(spark, workdir)
+    t = Tables.from_folder(spark, workdir, suffix="")
     assert t.passages.schema == SOURCE_SCHEMAS["passages"]
     assert t.distances.columns[:3] == ["id", "from_camera", "from_lat"]
     assert speed.passage_speeds(t, JUNE).count() == 0

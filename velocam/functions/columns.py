@@ -33,7 +33,7 @@ TRAJECTORY_ORDER = ["passed_at", *TIE_BREAK]
 SORT_KEY = ["window_start", "plate", *TRAJECTORY_ORDER]
 
 # A coordinate in point form: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def ntz(value: datetime | date) -> Column:
@@ -53,11 +53,6 @@ def hours(n: Column | int) -> Column:
     return F.make_dt_interval(F.lit(0), n if isinstance(n, Column) else F.lit(n), F.lit(0), F.lit(0))
 
 
-def coords_as_text(c: Column) -> Column:
-    """Coordinates are matched as text, exactly as stored."""
-    return c.cast("string")
-
-
 def decimal_point(c: Column) -> Column:
     """Replace every decimal comma by a point; other characters untouched."""
     return F.translate(c, ",", ".")
@@ -118,11 +113,6 @@ def hour_minute(ts: Column) -> Column:
     )
 
 
-def day_text(day: Column) -> Column:
-    """A date as ``yyyy-MM-dd`` text."""
-    return F.date_format(day, "yyyy-MM-dd")
-
-
 def compact_stamp(ts: Column) -> Column:
     """``yyyyMMdd'T'HHmmss.SSSSSS`` text of a zone-less timestamp (no colons)."""
     micros = micros_between(day_start(ts), ts) % F.lit(1_000_000)

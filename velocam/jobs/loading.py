@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velocam.functions.columns import SORT_KEY
 from velocam.jobs.common import DAILY, HALF_DAY, daily_stages, tables
 from velocam.jobs.speeds_sql import SPEED_CTES, with_daily
 from velocam.operators import audit, speed
@@ -105,18 +106,23 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     starts = pending_starts(spark, DAILY, t.history)
     last_id = target.max_id(t.history)
-    frozen = load.freeze(speed.stages(t, DAILY.restricted(starts)))
+    frozen = load.freeze(speed.stages(t, DAILY.restricted(starts)), rows=speed.kept())
     return load.target_rows(frozen, last_id)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The five lowest-id rows a load would append, under published names."""
-    return speed.publish_columns(assign_ids(spark, root), with_id=True).orderBy("id").limit(5)
+    t = tables(spark, root)
+    st = speed.stages(t, DAILY.restricted(pending_starts(spark, DAILY, t.history)))
+    first = st.output.orderBy(*SORT_KEY).limit(5)
+    # Numbering the five rows left after the distributed top-k needs no partitioning.
+    number = F.row_number().over(Window.orderBy(*SORT_KEY)) + F.lit(target.max_id(t.history))
+    return speed.publish_columns(first.withColumn("id", number.cast("long")), with_id=True)
 
 
 def snapshot_row_id(spark: SparkSession, root: str) -> DataFrame:
     """Speed rows with their 0-based position among the window's trajectory rows."""
-    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root)))
+    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root), rows=F.lit(True)))
     return rows.select(*[c for c in rows.columns if c != "snapshot_id"], "snapshot_id")
 
 
@@ -127,7 +133,7 @@ def sink_snapshot_csv(spark: SparkSession, root: str, path: str | None = None) -
     checkpoint folder.
     """
     path = path or fresh_folder(spark, "snapshots")
-    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root))).withColumnRenamed("snapshot_id", "id")
+    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root), rows=F.lit(True))).withColumnRenamed("snapshot_id", "id")
     snapshots.write_snapshots(speed.publish_columns(rows, with_id=True, keep=["window_start"]), path)
     return snapshots.read_snapshots(spark, path, DAILY)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocam.functions.columns import whole_seconds
 from velocam.jobs.common import daily_stages, tables
 from velocam.jobs.speeds_sql import (
     COMPLETE,
@@ -48,34 +49,39 @@ FILTER_OVERSPEED_SQL = with_daily(RESOLVED_CTES, f" SELECT {_RESOLVED_COLUMNS} F
 FILTER_ZERO_ELAPSED_SQL = with_daily(RESOLVED_CTES, f" SELECT {_RESOLVED_COLUMNS} FROM timed WHERE elapsed_s <> 0")
 
 
+def trajectory_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of repeat plates with their neighbours; needs no distances."""
+    return trajectory.trajectory_rows(daily_stages(spark, root).neighbours)
+
+
 def resolved_rows(spark: SparkSession, root: str) -> DataFrame:
     """Trajectory rows with neighbours, distances and gaps, before any filter."""
-    st = daily_stages(spark, root)
-    edges = distances.broadcast_edges(tables(spark, root).distances)
-    return speed.resolve(trajectory.trajectory_rows(st.neighbours), edges)
+    return speed.resolve(trajectory_rows(spark, root), distances.directed_edges(tables(spark, root).distances))
 
 
 def gap_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Seconds with fraction since the plate's previous passage; NULL for the first."""
-    df = trajectory.gap_micros(resolved_rows(spark, root).drop("gap_us"))
+    df = trajectory.gap_micros(trajectory_rows(spark, root))
     return df.select(*PASSAGE_COLUMNS, (F.col("gap_us") / F.lit(1_000_000.0)).alias("gap_s"))
 
 
 def backfill_gap(spark: SparkSession, root: str) -> DataFrame:
     """Gap since the previous passage, the first passage taking the second's gap."""
-    return resolved_rows(spark, root).select(*PASSAGE_COLUMNS, (F.col("gap_us") / F.lit(1_000_000.0)).alias("gap_s"))
+    df = trajectory.backfilled_gap_micros(trajectory_rows(spark, root))
+    return df.select(*PASSAGE_COLUMNS, (F.col("gap_us") / F.lit(1_000_000.0)).alias("gap_s"))
 
 
 def truncate_ints(spark: SparkSession, root: str) -> DataFrame:
     """Whole elapsed seconds and the passage count, fractions dropped."""
-    return resolved_rows(spark, root).select(
-        *PASSAGE_COLUMNS, F.col("passage_count").cast("long").alias("passage_count"), "elapsed_s"
+    df = trajectory.backfilled_gap_micros(trajectory_rows(spark, root))
+    return df.select(
+        *PASSAGE_COLUMNS, F.col("passage_count").cast("long").alias("passage_count"), whole_seconds(F.col("gap_us")).alias("elapsed_s")
     )
 
 
 def next_position(spark: SparkSession, root: str) -> DataFrame:
     """Coordinates of the plate's next passage in its window."""
-    return resolved_rows(spark, root).select(*PASSAGE_COLUMNS, "next_lat", "next_lon")
+    return trajectory_rows(spark, root).select(*PASSAGE_COLUMNS, "next_lat", "next_lon")
 
 
 def join_distance_forward(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +91,7 @@ def join_distance_forward(spark: SparkSession, root: str) -> DataFrame:
 
 def join_distance_reverse(spark: SparkSession, root: str) -> DataFrame:
     """Road distance from the plate's next camera back to the current one."""
-    edges = distances.broadcast_edges(tables(spark, root).distances)
+    edges = distances.directed_edges(tables(spark, root).distances)
     df = distances.lookup(resolved_rows(spark, root), edges, "next_lat", "next_lon", "lat", "lon", "reverse_m")
     return df.select(*PASSAGE_COLUMNS, "reverse_m")
 

@@ -42,12 +42,6 @@ def audit_rejected_rows(trajectory: DataFrame, limit: int = SPEED_LIMIT) -> Data
     return trajectory.groupBy("window_start").agg(F.count_if(rejected(limit)).alias("rejected_rows"))
 
 
-def null_count(df: DataFrame) -> DataFrame:
-    """Rows with at least one missing value, counted once each."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-    return df.agg(F.count_if(any_null).alias("rows_with_missing"))
-
-
 def window_quality_report(extract: DataFrame, resolved_all: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
     """Per window: the row count after every stage, with the output's bounds.
 
@@ -121,27 +115,20 @@ def row_counts(distances: DataFrame, speeds: DataFrame) -> DataFrame:
 
 def dangling_dimension_keys(tables: Tables) -> DataFrame:
     """Non-NULL reference keys with no dimension row, and how many rows carry each."""
-    refs = [
-        ("passages.equipment_id", tables.passages, "equipment_id", tables.equipment),
-        ("passages.lane_id", tables.passages, "lane_id", tables.lanes),
-        ("passages.class_id", tables.passages, "class_id", tables.classes),
-        ("lanes.site_id", tables.lanes, "site_id", tables.sites),
-        ("sites.region_id", tables.sites, "region_id", tables.regions),
-    ]
-    parts = []
-    for name, referencing, key, dim in refs:
-        counts = (
-            referencing.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("referencing_rows"))
-        )
-        ids = dim.select(F.col("id").alias("key_value")).distinct()
-        parts.append(
-            counts.join(ids, "key_value", "left_anti").select(
-                F.lit(name).alias("reference"), "key_value", "referencing_rows"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    refs = {
+        "passages": (tables.passages, {"equipment_id": tables.equipment, "lane_id": tables.lanes, "class_id": tables.classes}),
+        "lanes": (tables.lanes, {"site_id": tables.sites}),
+        "sites": (tables.sites, {"region_id": tables.regions}),
+    }
+    used, known = [], []
+    for table, (referencing, dimensions) in refs.items():
+        # All keys of a table are counted in one scan.
+        keys = referencing.select(*dimensions).unpivot([], list(dimensions), "key_name", "key_value").where("key_value IS NOT NULL")
+        reference = F.concat(F.lit(f"{table}."), "key_name").alias("reference")
+        used.append(keys.groupBy(reference, "key_value").agg(F.count(F.lit(1)).alias("referencing_rows")))
+        known += [d.select(F.lit(f"{table}.{key}").alias("reference"), F.col("id").alias("key_value")) for key, d in dimensions.items()]
+    counts, ids = reduce(DataFrame.unionByName, used), reduce(DataFrame.unionByName, known)
+    return counts.join(ids, ["reference", "key_value"], "left_anti")
 
 
 def plate_skew_top(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -17,9 +17,6 @@ from velocam.functions.columns import decimal_point
 
 PAIR = ["from_lat", "from_lon", "to_lat", "to_lon"]
 
-# Largest distance table shipped whole to every executor.
-EDGE_BROADCAST_ROWS = 5_000_000
-
 
 def directed_edges(distances: DataFrame) -> DataFrame:
     """One row per directed coordinate pair with a distance: ``PAIR + distance_m``.
@@ -39,17 +36,6 @@ def directed_edges(distances: DataFrame) -> DataFrame:
     return grouped.select(*PAIR, value.alias("distance_m"))
 
 
-def broadcast_edges(distances: DataFrame) -> DataFrame:
-    """Directed edges, broadcast when the distance table is within its bound.
-
-    The bound is checked on the stored rows, which the edges never exceed.
-    """
-    edges = directed_edges(distances)
-    if distances.limit(EDGE_BROADCAST_ROWS + 1).count() <= EDGE_BROADCAST_ROWS:
-        return F.broadcast(edges)
-    return edges
-
-
 def lookup(df: DataFrame, edges: DataFrame, a_lat: str, a_lon: str, b_lat: str, b_lon: str, out: str) -> DataFrame:
     """Add ``out`` = D(a→b), NULL when the pair has no edge."""
     e = edges.select(

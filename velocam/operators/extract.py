@@ -3,15 +3,13 @@
 The fact table is joined to four small dimension tables. The lane, site
 and region tables form a snowflake, so they are first folded into one
 lane-attribute table (a few hundred rows); the fact side then takes three
-broadcast hash joins and never shuffles. Each broadcast is behind a row
-bound checked on the dimension itself; a dimension over the bound is
-joined by the planner's own choice instead.
+joins that Spark runs as broadcasts as long as the dimensions are small, so
+that the fact side never shuffles.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +18,6 @@ from velocam.functions.columns import plate_present
 from velocam.plans.windows import WindowScheme, tag_windows
 from velocam.sources.tables import Tables
 
-# Largest dimension (in rows) that is shipped to every executor.
-DIMENSION_BROADCAST_ROWS = 1_000_000
-
 EXTRACT_COLUMNS = [
     "passed_at",
     "plate",
@@ -38,29 +33,6 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def within_bounds(frames: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
-    """For each ``name: (frame, max_rows)``, whether the frame has at most ``max_rows`` rows.
-
-    All checks run as one job, and each reads at most ``max_rows + 1`` rows.
-    """
-    parts = [df.limit(bound + 1).select(F.lit(name).alias("_name")) for name, (df, bound) in frames.items()]
-    counted = reduce(DataFrame.unionByName, parts).groupBy("_name").agg(F.count(F.lit(1)).alias("_rows"))
-    rows = {r["_name"]: r["_rows"] for r in counted.collect()}
-    return {name: rows.get(name, 0) <= bound for name, (_, bound) in frames.items()}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; beyond the bound the join is left
-    to the planner (sort-merge, or an adaptive broadcast at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lane_attributes(tables: Tables) -> DataFrame:
     """Lanes with their site's coordinates and region: ``lane → site → region``.
 
@@ -75,32 +47,20 @@ def lane_attributes(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The three lookup tables joined to passages, each size-checked once."""
+    """The three lookup tables joined to passages."""
 
     equipment: DataFrame
     lanes: DataFrame
     classes: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables, small: dict[str, bool] | None = None) -> "Dimensions":
-        """The lookups, each broadcast if within bounds.
-
-        ``small`` gives the outcome of the size checks when they were
-        already run (see :func:`dimension_frames`).
-        """
-        frames = dimension_frames(tables)
-        small = small or within_bounds({k: (v, DIMENSION_BROADCAST_ROWS) for k, v in frames.items()})
-        picked = {k: F.broadcast(v) if small[k] else v for k, v in frames.items()}
-        return cls(picked["equipment"], picked["lanes"], picked["classes"])
-
-
-def dimension_frames(tables: Tables) -> dict[str, DataFrame]:
-    """The three lookup tables in the shape the fact table joins them."""
-    return {
-        "equipment": tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no"),
-        "lanes": lane_attributes(tables),
-        "classes": tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc"),
-    }
+    def of(cls, tables: Tables) -> "Dimensions":
+        """The lookups in the shape the fact table joins them."""
+        return cls(
+            tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no"),
+            lane_attributes(tables),
+            tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc"),
+        )
 
 
 def join_dimensions(tables: Tables, passages: DataFrame | None = None, dims: Dimensions | None = None) -> DataFrame:

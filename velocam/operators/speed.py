@@ -55,32 +55,20 @@ SPEED_COLUMNS = [
 class Lookups:
     """The static lookup side of the transform: dimensions and road edges.
 
-    Each is size-checked and built on first use, then reused (a stream keeps
-    one for all its micro-batches).
+    Each is built on first use, then reused (a stream keeps one for all its
+    micro-batches). Spark broadcasts those that are small enough.
     """
 
     def __init__(self, tables: Tables) -> None:
         self.tables = tables
 
-    @classmethod
-    def of(cls, tables: Tables) -> "Lookups":
-        return cls(tables)
-
-    @cached_property
-    def _small(self) -> dict[str, bool]:
-        """Size checks of every lookup table, run together as one job."""
-        frames = {k: (v, extract.DIMENSION_BROADCAST_ROWS) for k, v in extract.dimension_frames(self.tables).items()}
-        frames["distances"] = (self.tables.distances, distances.EDGE_BROADCAST_ROWS)
-        return extract.within_bounds(frames)
-
     @cached_property
     def dims(self) -> extract.Dimensions:
-        return extract.Dimensions.of(self.tables, self._small)
+        return extract.Dimensions.of(self.tables)
 
     @cached_property
     def edges(self) -> DataFrame:
-        edges = distances.directed_edges(self.tables.distances)
-        return F.broadcast(edges) if self._small["distances"] else edges
+        return distances.directed_edges(self.tables.distances)
 
 
 def resolve(trajectory_rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -188,11 +176,11 @@ class Stages:
         """
         plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
         probe = plates.select("window_start", "plate", "passed_at")
-        hot = trajectory.find_hot_groups(probe, self.policy, source=self.tables.passages)
+        hot = trajectory.find_hot_groups(probe, self.policy)
         sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
         joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
-        narrowed = extract.project_extract(joined, ["window_start", "_slice", "_slices"])
-        cleaned = clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice", "_slices"])
+        narrowed = extract.project_extract(joined, ["window_start", "_slice"])
+        cleaned = clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice"])
         return trajectory.neighbours(cleaned, hot, partitioned=True)
 
     @cached_property

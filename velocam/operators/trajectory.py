@@ -6,17 +6,17 @@ coordinates of its previous and next passage and the plate's count ``n``.
 
 **Skew.** One plate can hold a large share of all reads (an unreadable-plate
 placeholder does), and a per-plate window would put all of a plate-day in
-one task. Groups with more reads than ``SkewPolicy.split_rows`` are
-therefore cut into time slices, which keep the trajectory order because a
-slice is a monotone function of the passage time. The window runs per
+one task. All groups with more reads than ``SkewPolicy.split_rows`` are
+therefore cut into time slices of about that many reads, which keep the
+trajectory order because a slice is a monotone function of the passage time. The window runs per
 ``(window_start, plate, slice)``; a small summary of each hot slice (its
 first and last row and its row count) then stitches the slices together:
 the first row of a slice takes the last row of the previous non-empty
 slice as its predecessor, and so on. Ordinary groups form a single slice
 and need no stitching.
 
-The summary has at most ``max_groups * max_slices`` rows by construction,
-which is what makes its broadcast safe.
+There are never more hot groups or slices than about the number of reads
+divided by ``split_rows``, which is what makes their broadcasts safe.
 
 The deduplication shares the window's shuffle: rows are hash-partitioned
 once on ``(window_start, plate, slice)`` and both the distinct and the
@@ -27,81 +27,80 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocam.functions.columns import TRAJECTORY_ORDER, micros_between
 from velocam.operators.clean import PASSAGE_COLUMNS
+from velocam.session import stored
 
 GROUP = ["window_start", "plate"]
 
 
+# Plates are first counted in this many buckets for each window, so that only
+# those of heavy buckets are ever counted one by one.
+PLATE_BUCKETS = 65_536
+
+
 @dataclass(frozen=True)
 class SkewPolicy:
-    """How far a hot ``(window_start, plate)`` group is split.
+    """When a ``(window_start, plate)`` group is split.
 
     ``split_rows`` is the read count above which a group is cut, and about
-    the number of reads per slice; ``max_groups`` bounds how many groups are
-    cut (the largest ones) and ``max_slices`` the slices per group.
+    the number of reads in each slice.
     """
 
     split_rows: int = 2_000_000
-    max_groups: int = 32
-    max_slices: int = 2048
+
+
+def _second() -> Column:
+    """Whole seconds of a read since the start of its window."""
+    return F.floor(micros_between(F.col("window_start"), F.col("passed_at")) / 1_000_000)
 
 
 def hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame:
-    """The largest groups above ``policy.split_rows`` reads, with their slicing.
+    """Every group above ``policy.split_rows`` reads, with the seconds its slices start at.
 
     ``tagged`` needs ``window_start``, ``plate`` and ``passed_at``; only those
-    columns are read. The count is a partial (map-side) aggregation and the
-    top groups come from a distributed top-k, so the result has at most
-    ``policy.max_groups`` rows.
+    columns are read. Plates outside of heavy buckets are never shuffled. A
+    group is cut where its running count of reads passes a multiple of
+    ``split_rows``; reads of one second stay together.
     """
-    counts = tagged.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("_reads"),
-        F.min("passed_at").alias("_hot_first"),
-        F.max("passed_at").alias("_hot_last"),
-    )
-    slices = F.least(F.lit(policy.max_slices), F.ceil(F.col("_reads") / F.lit(policy.split_rows))).cast("int")
-    return (
-        counts.where(F.col("_reads") > policy.split_rows)
-        .orderBy(F.desc("_reads"), *GROUP)
-        .limit(policy.max_groups)
-        .select(*GROUP, slices.alias("_slices"), "_hot_first", "_hot_last")
-    )
-
-
-def find_hot_groups(tagged: DataFrame, policy: SkewPolicy, source: DataFrame | None = None) -> DataFrame | None:
-    """The hot groups as a small in-memory frame, or None when there are none.
-
-    The list has at most ``policy.max_groups`` rows, so collecting it is
-    safe; deciding on the driver lets a plan without skew skip the slicing
-    and stitching altogether. When ``source`` (the table ``tagged`` comes
-    from) holds no more than ``split_rows`` rows in all, no group can be hot
-    and the probe is skipped; that check reads at most ``split_rows + 1`` rows.
+    bucket = F.pmod(F.xxhash64("plate"), F.lit(PLATE_BUCKETS)).alias("_bucket")
+    heavy = tagged.groupBy("window_start", bucket).count().where(F.col("count") > policy.split_rows).drop("count")
+    suspects = tagged.withColumn("_bucket", bucket).join(F.broadcast(heavy), ["window_start", "_bucket"], "left_semi")
+    seconds = suspects.groupBy(*GROUP, _second().alias("_second")).agg(F.count(F.lit(1)).alias("_reads"))
+    # One row for each second of a window at most, however many reads there are.
+    group = Window.partitionBy(*GROUP)
+    before = F.sum("_reads").over(group.orderBy("_second")) - F.col("_reads")
+    cuts = seconds.select(
+        *GROUP, "_second", F.sum("_reads").over(group).alias("_all"), F.floor(before / policy.split_rows).alias("_slice")
+    ).where(F.col("_all") > policy.split_rows)
+    starts = cuts.groupBy(*GROUP, "_slice").agg(F.min("_second").alias("_start"))
+    return starts.groupBy(*GROUP).agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+
+
+def find_hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame | None:
+    """The stored hot groups, or None when there are none.
+
+    Knowing that before the main plan is built lets a plan without skew skip
+    the slicing and stitching altogether.
     """
-    if source is not None and source.limit(policy.split_rows + 1).count() <= policy.split_rows:
-        return None
-    rows = hot_groups(tagged, policy).collect()
-    if not rows:
-        return None
-    schema = "window_start timestamp_ntz, plate string, _slices int, _hot_first timestamp_ntz, _hot_last timestamp_ntz"
-    return tagged.sparkSession.createDataFrame(rows, schema)
+    hot = stored(hot_groups(tagged, policy), "hot-groups")
+    return None if hot.isEmpty() else hot
 
 
 def assign_slices(passages: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary groups) and ``_slices`` (NULL for them)."""
+    """Add ``_slice``: the time slice of a hot group's read, 0 for all other reads."""
     if hot is None:
-        return passages.withColumn("_slice", F.lit(0)).withColumn("_slices", F.lit(None).cast("int"))
-    df = passages.join(F.broadcast(hot), GROUP, "left")
-    span = micros_between(F.col("_hot_first"), F.col("_hot_last")) + F.lit(1)
-    offset = micros_between(F.col("_hot_first"), F.col("passed_at"))
-    raw = F.floor(offset * F.col("_slices") / span).cast("int")
-    piece = F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-        F.least(F.col("_slices") - F.lit(1), F.greatest(F.lit(0), raw))
+        return passages.withColumn("_slice", F.lit(0))
+    begun = F.size(F.filter("_starts", lambda start: start <= F.col("_second")))
+    return (
+        passages.withColumn("_second", _second())
+        .join(F.broadcast(hot), GROUP, "left")
+        .withColumn("_slice", F.when(F.col("_starts").isNull(), 0).otherwise(begun))
+        .drop("_starts", "_second")
     )
-    return df.withColumn("_slice", piece).drop("_hot_first", "_hot_last")
 
 
 def _stitch(distinct: DataFrame, ordered: DataFrame, hot: DataFrame) -> DataFrame:
@@ -145,8 +144,8 @@ def _stitch(distinct: DataFrame, ordered: DataFrame, hot: DataFrame) -> DataFram
 def neighbours(sliced: DataFrame, hot: DataFrame | None = None, partitioned: bool = False) -> DataFrame:
     """Distinct passages with their trajectory neighbours and plate count.
 
-    ``sliced`` holds cleaned, point-form passages with ``_slice`` and
-    ``_slices`` (see :func:`assign_slices`); duplicates are removed here.
+    ``sliced`` holds cleaned, point-form passages with ``_slice`` (see
+    :func:`assign_slices`); duplicates are removed here.
     With ``partitioned`` the rows are already hash-partitioned on window,
     plate and slice (and stay so), so no further shuffle is needed. ``hot``
     is the list of sliced groups (see :func:`find_hot_groups`); without it
@@ -155,7 +154,7 @@ def neighbours(sliced: DataFrame, hot: DataFrame | None = None, partitioned: boo
     ``prev_lon``, ``next_passed_at``, ``next_lat``, ``next_lon`` and
     ``passage_count`` (long), for every plate, including single passages.
     """
-    rows = sliced.select(*PASSAGE_COLUMNS, "_slice", "_slices")
+    rows = sliced.select(*PASSAGE_COLUMNS, "_slice")
     if not partitioned:
         rows = rows.repartition(*GROUP, "_slice")
     distinct = rows.distinct()
@@ -164,7 +163,6 @@ def neighbours(sliced: DataFrame, hot: DataFrame | None = None, partitioned: boo
     ordered = distinct.select(
         *PASSAGE_COLUMNS,
         "_slice",
-        "_slices",
         F.lag("passed_at").over(w).alias("_prev_t"),
         F.lag("lat").over(w).alias("_prev_lat"),
         F.lag("lon").over(w).alias("_prev_lon"),

@@ -12,9 +12,8 @@ Steps, in order:
 4. From the frozen rows: snapshot ids (0-based per window, over
    trajectory rows) for the CSV snapshots, and dense target ids from
    ``max id + 1`` over the kept rows.
-5. Write one snapshot per window, then append the numbered rows to the
-   target, each day all or nothing.
-6. Report per-window stage counts.
+5. Write one snapshot per window and report per-window stage counts.
+6. Append the numbered rows to the target, each day all or nothing.
 
 A rerun finds no pending window and appends nothing. After a stop, days
 already in the target are skipped and the rest are loaded again from
@@ -63,9 +62,14 @@ class LoadResult:
     report: DataFrame | None
 
 
-def freeze(stages: speed.Stages, limit: int = speed.SPEED_LIMIT) -> DataFrame:
-    """Checkpointed, globally sorted distinct passages with a ``_kept`` flag."""
-    flagged = stages.resolved_all.select(*FROZEN_COLUMNS, speed.kept(limit).alias("_kept"))
+def freeze(stages: speed.Stages, limit: int = speed.SPEED_LIMIT, rows: Column | None = None) -> DataFrame:
+    """Checkpointed, globally sorted distinct passages with a ``_kept`` flag.
+
+    With ``rows``, only trajectory rows that meet it are sorted and stored;
+    the others have no part in ids.
+    """
+    source = stages.resolved_all if rows is None else stages.resolved.where(rows)
+    flagged = source.select(*FROZEN_COLUMNS, speed.kept(limit).alias("_kept"))
     return ids.freeze_sorted(flagged, SORT_KEY)
 
 
@@ -117,16 +121,16 @@ def incremental_load(
     snapshots.write_snapshots(speed.publish_columns(snaps, with_id=True, keep=["window_start"]), snapshot_path)
     clock.lap("snapshots")
 
-    rows = speed.publish_columns(target_rows(frozen, last_id), with_id=True)
-    days = target.append_days(spark, rows, target_path)
-    clock.lap("append")
-
     report = audit.window_quality_report(st.extract, frozen, limit)
     for r in report.orderBy("window_start").collect():
         counts = ", ".join(f"{k}={v}" for k, v in r.asDict().items() if k != "window_start")
         report_to(f"window {r['window_start']}: {counts}")
     clock.lap("report")
 
+    rows = speed.publish_columns(target_rows(frozen, last_id), with_id=True)
+    days = target.append_days(spark, rows, target_path)
+    clock.lap("append")
+
     appended = target.read_target(spark, target_path).where(F.to_date("data_hora").isin(days))
     log.info("loaded %d windows from id %d; %s", len(starts), last_id + 1, clock)
     return LoadResult(starts, days, last_id + 1, appended, report)

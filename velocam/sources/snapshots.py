@@ -21,6 +21,8 @@ from velocam.sources.schemas import SPEED_TARGET
 
 SPAN_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
+NULL_TEXT = "\\N"
+
 CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -30,8 +32,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # Empty text is written as "" and NULL as \N, so both read back as written.
-    "nullValue": "\\N",
+    # Readers take this text for NULL; read_snapshots gives it back.
+    "nullValue": NULL_TEXT,
     "multiLine": "true",
 }
 
@@ -68,4 +70,8 @@ def read_snapshots(spark: SparkSession, path: str, scheme: WindowScheme) -> Data
     schema = StructType(SPEED_TARGET.fields + [StructField("span", StringType(), True)])
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     first = F.to_timestamp_ntz(F.substring_index(F.col("span"), "_", 1), F.lit(SPAN_FORMAT))
-    return df.select(scheme.window_start(first).alias("window_start"), *SPEED_TARGET.fieldNames())
+    # Speed rows have no NULL text, so a NULL can only have been the text that means it.
+    columns = [
+        F.coalesce(f.name, F.lit(NULL_TEXT)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in SPEED_TARGET.fields
+    ]
+    return df.select(scheme.window_start(first).alias("window_start"), *columns)

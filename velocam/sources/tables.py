@@ -8,7 +8,6 @@ coordinates as text).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,14 +17,6 @@ from pyspark.sql import functions as F
 from velocam.sources.schemas import SOURCE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` or ``name``."""
-    candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
-
-
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, columns bound by name."""
     schema = SOURCE_SCHEMAS[name]
@@ -94,9 +85,10 @@ class Tables:
     history: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> "Tables":
-        """Bind every table under ``root`` (one Parquet file or folder each)."""
-        return cls(**{name: read_parquet_table(spark, table_path(root, name), name) for name in SOURCE_SCHEMAS})
+    def from_folder(cls, spark: SparkSession, root: str, suffix: str = ".parquet") -> "Tables":
+        """Bind every table under ``root``, each a Parquet file or folder named ``<table><suffix>``."""
+        folder = root.rstrip("/")
+        return cls(**{name: read_parquet_table(spark, f"{folder}/{name}{suffix}", name) for name in SOURCE_SCHEMAS})
 
     def replace(self, **frames: DataFrame) -> "Tables":
         values = {name: getattr(self, name) for name in SOURCE_SCHEMAS}
