@@ -154,3 +154,14 @@ def test_tables_stored_as_folders_are_found(spark, workdir):
     assert t.passages.schema == SOURCE_SCHEMAS["passages"]
     assert t.distances.columns[:3] == ["id", "from_camera", "from_lat"]
     assert speed.passage_speeds(t, JUNE).count() == 0
+
+
+def test_segment_speeds_rest_on_the_pair_that_was_looked_up(spark, workdir):
+    from velocam.jobs.reports import segment_speed_profile
+
+    trip = [(at("2023-02-11 08:50:00"), "A"), (at("2023-02-11 09:00:00"), "B"), (at("2023-02-11 09:10:00"), "C")]
+    t = tables(spark, [(time, plate, site, 50, 50) for plate in ("P1", "P2") for time, site in trip])
+    for name in ("passages", "equipment", "lanes", "sites", "regions", "classes", "distances", "history"):
+        getattr(t, name).write.parquet(f"{workdir}/{name}.parquet")
+    got = {(r.from_lat, r.to_lat, r.hour): (r.passages, r.median_speed_kmh) for r in segment_speed_profile(spark, workdir).collect()}
+    assert got == {("-19.90", "-19.91", 8): (2, 6.0), ("-19.91", "-19.92", 9): (2, 18.0), ("-19.92", "-19.91", 9): (2, 19.8)}

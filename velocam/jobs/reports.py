@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velocam.jobs.cleaning import count_by_plate
+from velocam.functions.columns import average_speed, hour_minute, round_half_even_3
 from velocam.jobs.common import DAILY, daily_stages, tables
 from velocam.jobs.extraction import EXTRACT_PASSAGES_SQL
 from velocam.jobs.speeds_sql import (
@@ -18,7 +19,7 @@ from velocam.jobs.speeds_sql import (
     with_daily,
 )
 from velocam.jobs.trajectories import resolved_rows
-from velocam.operators import audit, distances
+from velocam.operators import audit, distances, speed
 
 EXTRACT_COLUMNS_SQL = [
     "passed_at",
@@ -204,3 +205,18 @@ def load_state_by_day(spark: SparkSession, root: str) -> DataFrame:
 def day_boundary_losses(spark: SparkSession, root: str) -> DataFrame:
     """Per day: reads in the last second after 23:59:59 that daily windows drop."""
     return audit.day_boundary_losses(tables(spark, root).passages, DAILY)
+
+
+def segment_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Output passages and their median speed for each directed site pair and hour of day.
+
+    Segments with implausible medians point to wrong road distances or camera
+    positions. The pair is the one whose distance the speed rests on: to the
+    plate's next site, or to the previous one where that distance is missing.
+    """
+    kept = speed.quality_filters(daily_stages(spark, root).resolved)
+    end = lambda name: F.when(F.col("forward_m").isNotNull(), F.col(f"next_{name}")).otherwise(F.col(f"prev_{name}")).alias(f"to_{name}")
+    pair = [F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"), end("lat"), end("lon")]
+    hour = F.substring(hour_minute(F.col("passed_at")), 1, 2).cast("int").alias("hour")
+    speed_kmh = round_half_even_3(average_speed(F.col("distance_m"), F.col("elapsed_s")))
+    return kept.groupBy(*pair, hour).agg(F.count(F.lit(1)).alias("passages"), F.median(speed_kmh).alias("median_speed_kmh"))
