@@ -54,6 +54,23 @@ def test_pairs_are_learnt_beyond_single_words():
     assert np.abs(model.vectors).max() > 0.2
 
 
+def test_pairs_of_words_that_say_nothing_alone():
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 6))) for _ in range(400)]
+    # Made-up words. "group" and "verb" are as common in toxic texts as in others, where they never meet.
+    kinds = [("grobble", 1, 120), ("group verb", 1, 40), ("group", 0, 280), ("verb", 0, 280), ("", 0, 560)]
+    rows = [(label, " ".join([*rng.choices(vocabulary, k=60), words])) for words, label, count in kinds for _ in range(count)]
+    rng.shuffle(rows)
+    for word in ("group", "verb"):
+        shares = [np.mean([word in text.split() for label, text in rows if label == wanted]) for wanted in (0, 1)]
+        assert shares[0] == shares[1] == 0.25
+    model = toxicity.fit(np.array([label for label, _ in rows], dtype=float), [np.unique(word_hashes([text])[0]) for _, text in rows])
+    fresh = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(300)]
+    flagged = lambda words: np.mean(model.scores([f"{text} {words}" for text in fresh]) >= toxicity.THRESHOLD)
+    assert flagged("group verb") > 0.9
+    assert max(flagged("group"), flagged("verb"), flagged("")) < 0.05
+
+
 @pytest.mark.parametrize("spoil", [lambda t: [w + "$$$" for w in t], lambda t: [w for w in t for _ in range(4)]])
 def test_quality_recognises_junk_of_unseen_words(spark, documents, spoil):
     rows, labels = corpus(random.Random(2), 1500, spoil)
