@@ -30,8 +30,13 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Strings that may be keys: long, unbroken, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9.@])")
+# Strings that may be keys: long and unbroken but for inner dots. Full stops behind them are left out.
+LEAST_LENGTH = 20
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=.-]{20})[A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*")
+DIGIT = re.compile(r"[0-9]")
+# A host name at the start of a candidate, and what follows the name in a mail address.
+HOST = re.compile(r"/*([a-z0-9-]+\.)+[a-z]{2,}(?![A-Za-z0-9+_=.-])")
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]")
 # Hexadecimal digests by their number of digits: MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512.
 DIGEST = re.compile(r"[0-9A-Fa-f]+")
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
@@ -42,13 +47,37 @@ IDENTIFIER = re.compile(r"([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Z]?[a-z]+|[A-
 CHARACTERS_PER_TOKEN = 1.8
 
 
+def is_known_form(text: str) -> bool:
+    """Whether ``text`` is a UUID, a digest or an identifier made of words and numbers."""
+    return bool(UUID.fullmatch(text) or IDENTIFIER.fullmatch(text) or (len(text) in DIGEST_LENGTHS and DIGEST.fullmatch(text)))
+
+
 def is_noise(encoding: tiktoken.Encoding, text: str, limit: float) -> bool:
-    """Whether ``text`` is random by its token count and no known digest or identifier."""
-    if UUID.fullmatch(text) or IDENTIFIER.fullmatch(text) or (len(text) in DIGEST_LENGTHS and DIGEST.fullmatch(text)):
+    """Whether ``text`` is random by its token count and not made of known forms.
+
+    Short pieces between dots, as in versions and file names, do not make it random.
+    """
+    pieces = text.split(".")
+    if all(is_known_form(p) or (len(pieces) > 1 and len(p) < 8) for p in pieces):
         return False
     return len(text) < limit * len(ordinary_ids(encoding, text))
 
 
+def candidates(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of strings that may be keys, each followed by those of its pieces between dots."""
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        host = HOST.match(text, start, end)
+        if host:
+            start = host.end()
+        if end - start < LEAST_LENGTH or MAIL_HOST.match(text, end):
+            continue
+        places = [(start, end)]
+        if "." in text[start:end]:
+            places += [(start + p.start(), start + p.end()) for p in re.finditer(r"[^.]+", text[start:end])]
+        yield [(a, b) for a, b in places if b - a >= LEAST_LENGTH and DIGIT.search(text, a, b)]
+
+
 def find_spans(text: str | None, encoding: tiktoken.Encoding, limit: float = CHARACTERS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in ``text``, by start and then kind.
 
@@ -65,10 +94,13 @@ def find_spans(text: str | None, encoding: tiktoken.Encoding, limit: float = CHA
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted(span[1:] for span in spans)
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if all(end <= a or b <= start for a, b in known) and is_noise(encoding, m[0], limit):
-            spans.append(("random", start, end))
+    for places in candidates(text):
+        done = 0
+        for start, end in places:
+            # Pieces of a string that is random as a whole are not listed again.
+            if start >= done and all(end <= a or b <= start for a, b in known) and is_noise(encoding, text[start:end], limit):
+                spans.append(("random", start, end))
+                done = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
