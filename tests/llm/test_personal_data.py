@@ -43,3 +43,11 @@ def test_contexts_reveal_identifiers_of_other_forms(spark, documents):
     assert learned == {(12, 20, 30), (13, 15, 25)}
     assert all([s.kind for s in r.spans] == ["email"] for r in got if r.doc_id < 12)
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_a_label_on_its_line_is_context_enough(spark, documents):
+    texts = [f"Contact: u{k}@mail.example.com\nthanks" for k in range(12)]
+    texts += ["Contact: user-20394\nthanks", "hello\nContact: user-70511", "Contact: user-81234 or so"]
+    texts += [f"Order: {k}\nthanks" for k in range(10**6, 10**6 + 40)]
+    got = find_personal_data(documents(texts)).collect()
+    assert {(r.doc_id, s.start, s.end) for r in got for s in r.spans if s.kind == "learned"} == {(12, 9, 19), (13, 15, 25), (14, 9, 19)}

@@ -80,14 +80,18 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def lexical_patterns(text: str, start: int, end: int) -> list[str]:
     """Words next to a span: the two before it, and one on either side.
 
-    Words with digits stand for no context, nor do line ends.
+    The start and the end of a line, written as a line feed, count as words, so
+    a label such as "passport:" is enough. They are no context on their own, nor
+    are words with digits.
     """
-    before = text[max(0, start - 60) : start].rpartition("\n")[2].lower().split()[-2:]
-    after = text[end : end + 30].partition("\n")[0].lower().split()[:1]
+    _, line_start, words = text[max(0, start - 60) : start].rpartition("\n")
+    before = [*(["\n"] if line_start or start <= 60 else []), *words.lower().split()][-2:]
+    words, line_end, _ = text[end : end + 30].partition("\n")
+    after = [*words.lower().split(), *(["\n"] if line_end or end + 30 >= len(text) else [])][:1]
     patterns = []
     if len(before) == 2:
         patterns.append(f"{before[0]} {before[1]} _")
-    if before and after:
+    if before and after and (before[-1] != "\n" or after[0] != "\n"):
         patterns.append(f"{before[-1]} _ {after[0]}")
     return [p for p in patterns if not DIGIT.search(p)]
 
