@@ -51,3 +51,12 @@ def test_a_label_on_its_line_is_context_enough(spark, documents):
     texts += [f"Order: {k}\nthanks" for k in range(10**6, 10**6 + 40)]
     got = find_personal_data(documents(texts)).collect()
     assert {(r.doc_id, s.start, s.end) for r in got for s in r.spans if s.kind == "learned"} == {(12, 9, 19), (13, 15, 25), (14, 9, 19)}
+
+
+def test_long_chains_of_contexts_are_followed_to_their_end(spark, documents):
+    names = ["ask", "call", "find", "meet", "pay", "see", "write"]
+    people = ["ann@mail.example.com", *(f"user-{20000 + k}" for k in range(len(names)))]
+    # Each context is shared by an identifier and the next one.
+    texts = [f"please {name} {person}" for k, name in enumerate(names) for person in people[k : k + 2]]
+    got = find_personal_data(documents(texts), support=1, confidence=0.5).collect()
+    assert len(got) == len(texts) and all(len(r.spans) == 1 for r in got)

@@ -113,20 +113,20 @@ def find_mentions(text: str | None) -> list[tuple[str, int, int, int, list[str]]
     return [(kind, a, b, instance(a, b), lexical_patterns(text, a, b)) for kind, a, b in spans]
 
 
-def trusted_instances(mentions: DataFrame, rounds: int, support: int, confidence: float) -> DataFrame:
+def trusted_instances(mentions: DataFrame, support: int, confidence: float) -> DataFrame:
     """Identifiers that trusted patterns surround: the column ``instance``.
 
     ``mentions`` has ``instance, seed, pattern``. A pattern's confidence is
     the share of known personal data among the distinct identifiers in its
     place; it is trusted from ``support`` known ones on. Each round takes what
-    the last one found as known.
+    the last one found as known, until one finds nothing new.
     """
     edges = stored(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("known")), "personal-edges")
     # Patterns that surround known data only have nothing to find.
     useful = edges.groupBy("pattern").agg(F.min("known").alias("all"), F.count("*").alias("n")).where(~F.col("all") & (F.col("n") > support))
     edges = stored(edges.join(useful.select("pattern"), "pattern", "left_semi"), "personal-edges")
     found = None
-    for _ in range(rounds):
+    while True:
         scores = edges.groupBy("pattern").agg(F.sum(F.col("known").cast("int")).alias("good"), F.count("*").alias("n"))
         trusted = scores.where((F.col("good") >= support) & (F.col("good") >= confidence * F.col("n"))).select("pattern")
         new = stored(edges.where("NOT known").join(trusted, "pattern", "left_semi").select("instance").distinct(), "personal-found")
@@ -138,7 +138,7 @@ def trusted_instances(mentions: DataFrame, rounds: int, support: int, confidence
     return found.distinct() if found is not None else edges.select("instance").limit(0)
 
 
-def find_personal_data(documents: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
+def find_personal_data(documents: DataFrame, support: int = 5, confidence: float = 0.8) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end) of personal data in each row of ``documents``.
 
     Spans are ordered by kind, as in ``KINDS``, and then start; those that only
@@ -157,7 +157,7 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, support: int = 5,
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "personal-mentions")
     each = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     graph = each.select("instance", (F.col("kind") != "").alias("seed"), F.explode("patterns").alias("pattern"))
-    trusted = trusted_instances(graph, rounds, support, confidence)
+    trusted = trusted_instances(graph, support, confidence)
     place = F.struct(F.lit("learned").alias("kind"), "start", "end")
     learned = each.where("kind = ''").join(trusted, "instance", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(place)).alias("learned"))
     base = F.transform(F.filter("mentions", lambda m: m["kind"] != ""), lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
