@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from velocam.llm.url_filter import build_cascade, judge_urls, key_hashes, listed
+from velocam.llm.url_filter import build_cascade, judge_pages, judge_urls, key_hashes, listed
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("a.b", "/", "block"), ("b", "/xy", "allow")]
 
@@ -50,3 +50,10 @@ def test_verdicts(spark):
 
 def test_no_filter_lists_nothing():
     assert not listed([np.zeros(1, np.uint64)], np.arange(5), np.arange(5)).any()
+
+
+def test_blocked_sites_need_no_path(spark, workdir):
+    urls = ["http://casino-win.example.com", "http://www.casino-win.example.com?x=1", "http://casino-win.example.com/a", "http://example.com"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{workdir}/pages.parquet")
+    verdicts = {r.page_id: r.verdict for r in judge_pages(spark, workdir).collect()}
+    assert verdicts == {0: "block", 1: "block", 2: "block", 3: "allow"}

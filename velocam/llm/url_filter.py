@@ -183,5 +183,5 @@ def judge_pages(spark: SparkSession, root: str) -> DataFrame:
     return judge_urls(
         spark.read.parquet(f"{root}/pages.parquet"),
         spark.createDataFrame(RULES, "host string, path string, verdict string"),
-        spark.createDataFrame([(site, "/") for site in BLOCKED_SITES], "host string, path string"),
+        spark.createDataFrame([(site, "") for site in BLOCKED_SITES], "host string, path string"),
     )
