@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from velocam.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
 from velocam.llm.documents import read_texts, small_batches
-from velocam.llm.id_filter import without
+from velocam.llm.id_filter import only, without
 from velocam.llm.tokens import vocabulary_file
 from velocam.session import stored
 
@@ -28,8 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
     small_batches(spark)
-    groups = near_duplicates.near_duplicates(docs)
-    return without(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "dropped"))
+    groups = stored(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"), "groups")
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    # The document that stays can itself be in the table several times.
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "repeated")
+    once = only(docs, repeated).dropDuplicates(["doc_id"]).select(*docs.columns)
+    return without(docs, stored(dropped.union(repeated), "dropped")).union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

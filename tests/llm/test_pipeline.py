@@ -32,3 +32,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, documents):
         assert sorted(r.doc_id for r in docs.select("doc_id").collect()) == sorted(kept), name
     assert "made0up1" not in docs.where("doc_id = 403").first().text
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == kept
+
+
+def test_a_repeated_document_stays_once(spark, documents):
+    texts = ["one two three four five six seven", "red green blue black white grey pink"]
+    docs = documents([(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (4, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.text) == [(1, texts[0]), (3, texts[1])]
+    assert len(kept) == 3
