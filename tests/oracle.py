@@ -8,10 +8,10 @@ from collections import Counter
 
 import duckdb
 
-from velocam.jobs import cleaning, extraction, loading, reports, scans, speeds, trajectories
+from velocam.jobs import cleaning, extraction, loading, reports, scans, speeds, traffic, trajectories
 from velocam.sources.schemas import SOURCE_SCHEMAS
 
-JOB_MODULES = [scans, extraction, cleaning, trajectories, speeds, loading, reports]
+JOB_MODULES = [scans, extraction, cleaning, trajectories, speeds, loading, reports, traffic]
 
 
 def catalogue() -> dict[str, tuple]:
@@ -30,7 +30,7 @@ def catalogue() -> dict[str, tuple]:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in [*SOURCE_SCHEMAS, "arrivals"]:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
     return con
 
@@ -40,6 +40,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

@@ -25,11 +25,15 @@ ODD = [
     "distance_resolution_breakdown",
     "dangling_dimension_keys",
     "unmatched_site_coordinates",
+    "trip_flows",
+    "cloned_plate_suspects",
+    "camera_day_health",
+    "stream_revision_log",
 ]
 
 
 def test_catalogue_is_complete():
-    assert len(JOBS) == 61
+    assert len(JOBS) == 65
 
 
 @pytest.fixture(scope="module")

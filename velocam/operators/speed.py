@@ -166,22 +166,30 @@ class Stages:
         return clean.prune_columns(self.complete)
 
     @cached_property
-    def neighbours(self) -> DataFrame:
-        """Distinct passages with trajectory neighbours and plate counts.
+    def hot(self) -> DataFrame | None:
+        """The plates that are cut into time slices, None if there are none."""
+        probe = clean_plates(self.tables, self.scheme)
+        return trajectory.find_hot_groups(probe, self.policy)
+
+    @cached_property
+    def sliced(self) -> DataFrame:
+        """Clean passages with their ``_slice``, repeats included.
 
         The narrow source rows are shuffled once, on window, plate and time
         slice, right after the window filter; the dimension joins, the
-        cleaning, the deduplication and the window all run on that
-        partitioning without another exchange.
+        cleaning and all that follows per plate run on that partitioning
+        without another exchange.
         """
         plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
-        probe = plates.select("window_start", "plate", "passed_at")
-        hot = trajectory.find_hot_groups(probe, self.policy)
-        sliced = trajectory.assign_slices(plates, hot).repartition("window_start", "plate", "_slice")
+        sliced = trajectory.assign_slices(plates, self.hot).repartition("window_start", "plate", "_slice")
         joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
         narrowed = extract.project_extract(joined, ["window_start", "_slice"])
-        cleaned = clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice"])
-        return trajectory.neighbours(cleaned, hot, partitioned=True)
+        return clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice"])
+
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        """Distinct passages with trajectory neighbours and plate counts."""
+        return trajectory.neighbours(self.sliced, self.hot, partitioned=True)
 
     @cached_property
     def checked(self) -> DataFrame:

@@ -126,7 +126,29 @@ class HalfDayWindows:
         return HalfDayWindows(self.first_day, self.last_day, self.width_hours, tuple(sorted(starts)))
 
 
-WindowScheme = DailyWindows | HalfDayWindows
+@dataclass(frozen=True)
+class WholePeriod:
+    """All reads that fall in a window of ``scheme``, as one window without inner edges."""
+
+    scheme: DailyWindows | HalfDayWindows
+    only: tuple[datetime, ...] | None = field(default=None, init=False)
+
+    @property
+    def span_start(self) -> datetime:
+        return self.scheme.span_start
+
+    @property
+    def span_end(self) -> datetime:
+        return self.scheme.span_end
+
+    def window_start(self, ts: Column) -> Column:
+        return ntz(self.span_start)
+
+    def membership(self, ts: Column, start: Column) -> Column:
+        return self.scheme.membership(ts, self.scheme.window_start(ts))
+
+
+WindowScheme = DailyWindows | HalfDayWindows | WholePeriod
 
 
 def tag_windows(df: DataFrame, scheme: WindowScheme, ts: str = "passed_at") -> DataFrame:

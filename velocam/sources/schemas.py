@@ -33,6 +33,14 @@ PASSAGES = _struct(
     ("class_id", LongType()),
 )
 
+# When each read reached the feed; ``id`` follows the order of arrival.
+ARRIVALS = _struct(
+    ("id", LongType()),
+    ("arrived_at", TimestampNTZType()),
+    ("passed_at", TimestampNTZType()),
+    ("plate", StringType()),
+)
+
 EQUIPMENT = _struct(("id", LongType()), ("serial_no", StringType()))
 
 LANES = _struct(("id", LongType()), ("site_id", LongType()), ("district", StringType()))
