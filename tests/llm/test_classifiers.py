@@ -85,12 +85,22 @@ def test_quality_recognises_junk_of_unseen_words(spark, documents, spoil):
 def test_sample_leaves_out_held_out_documents_and_is_bounded(spark, documents):
     rows = [(k, f"w{k}") for k in range(300)]
     table = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, toxic int")
-    labels, terms = training_sample(documents(rows), table, "toxic", word_hashes, 10_000)
+    labels, terms, places = training_sample(documents(rows), table, "toxic", word_hashes, 10_000)
     hidden = {word_hashes([text])[0][0] for k, text in rows if zlib.crc32(str(k).encode()) % 5 == 0}
-    assert len(labels) == 300 - len(hidden) and not hidden & {t[0] for t in terms}
+    assert len(labels) == 300 - len(hidden) and not hidden & set(terms)
+    assert sorted(int(p[0]) for p in places) == list(range(len(terms)))
     assert len(training_sample(documents(rows), table, "toxic", word_hashes, 50)[0]) == 50
 
 
+def test_sample_knows_only_terms_of_enough_documents(spark, documents):
+    rows = [(k, f"all w{k} {'some' if k < 30 else ''}") for k in range(60)]
+    table = spark.createDataFrame([(k, 1) for k in range(60)], "doc_id long, toxic int")
+    labels, terms, places = training_sample(documents(rows), table, "toxic", word_hashes, 100, least=5)
+    assert set(terms) == set(word_hashes(["all some"])[0])
+    trained = [k for k in range(60) if zlib.crc32(str(k).encode()) % 5]
+    assert sorted(map(len, places)) == sorted(1 + (k < 30) for k in trained) and len(labels) == len(trained)
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     model = toxicity.train(documents(["a b"]), none)

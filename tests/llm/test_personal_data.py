@@ -20,6 +20,14 @@ def plain_spans(text):
     return [(kind, *m.span()) for kind, pattern, good in rules for m in re.finditer(pattern, text) if good(m)]
 
 
+def test_very_long_numbers():
+    zeros = "0" * 5000
+    assert base_spans(f"{zeros}1.1.1.1") == [("ip", 0, 5007)]
+    assert base_spans(f"{zeros}256.1.1.1") == []
+    # Takes no longer than the text is long.
+    assert base_spans("7" * 1_000_000) == []
+
+
 def test_patterns_match_a_plain_scan():
     rng = random.Random(8)
     parts = ["a", "é", "@", ".", "b-c", " ", "-", "12", "255", "256", "007", "+", "(", ")", "4111", "1111", "555", "\n", "x.y"]

@@ -18,3 +18,11 @@ def read_texts(spark: SparkSession, root: str, table: str = "documents") -> Data
     """A table of texts under ``root``, for processing in small batches."""
     small_batches(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``frame`` has no such column."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velocam.llm.decontamination import Lookup
 from velocam.llm.documents import read_texts
-from velocam.llm.labelled import FollowTheLeader, held_out, index_terms, sigmoid, training_sample
+from velocam.llm.labelled import FollowTheLeader, held_out, sigmoid, training_sample
 from velocam.llm.words import GAP, mixed, shingle_hashes, slices, word_hashes
 
 # Runs of ASCII punctuation are the words under this table.
@@ -64,9 +64,12 @@ class QualityModel:
         return sigmoid(totals)
 
 
-def fit(labels: np.ndarray, documents: list[np.ndarray], epochs: int = 3, l1: float = 3.0, least: int = 5) -> QualityModel:
-    """Learn from the terms of labelled documents. Without any, every score is one half."""
-    terms, places = index_terms(documents, least)
+# Terms of fewer documents than this are not learnt.
+LEAST_DOCUMENTS = 5
+
+
+def fit(labels: np.ndarray, terms: np.ndarray, places: list[np.ndarray], epochs: int = 3, l1: float = 3.0) -> QualityModel:
+    """Learn from labelled documents, given by the indexes of their ``terms``. Without any, every score is one half."""
     model, bias = FollowTheLeader(len(terms), l1=l1), FollowTheLeader(1, l1=0.0)
     first = np.zeros(1, dtype=int)
     for _ in range(epochs):
@@ -88,7 +91,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     that are not held out. NULL and empty texts get the score of a text
     without any known term; so does every text if there are no labels.
     """
-    model = fit(*training_sample(documents, labels, label, ngram_terms, sample_rows))
+    model = fit(*training_sample(documents, labels, label, ngram_terms, sample_rows, LEAST_DOCUMENTS))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,6 +11,7 @@ lengths, UUIDs and identifiers made of words and numbers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -18,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocam.llm.documents import read_texts
+from velocam.llm.documents import free_name, read_texts
 from velocam.llm.tokens import load_encoding, ordinary_ids, vocabulary_file
 
 # The order in which spans that start together are listed.
@@ -78,6 +79,18 @@ def candidates(text: str) -> Iterator[list[tuple[int, int]]]:
         yield [(a, b) for a, b in places if b - a >= LEAST_LENGTH and DIGIT.search(text, a, b)]
 
 
+def merged_stretches(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends, both in order, of the stretches that ``spans`` cover."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_spans(text: str | None, encoding: tiktoken.Encoding, limit: float = CHARACTERS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in ``text``, by start and then kind.
 
@@ -93,12 +106,14 @@ def find_spans(text: str | None, encoding: tiktoken.Encoding, limit: float = CHA
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = sorted(span[1:] for span in spans)
+    starts, ends = merged_stretches(span[1:] for span in spans)
     for places in candidates(text):
         done = 0
         for start, end in places:
             # Pieces of a string that is random as a whole are not listed again.
-            if start >= done and all(end <= a or b <= start for a, b in known) and is_noise(encoding, text[start:end], limit):
+            behind = bisect_right(ends, start)
+            free = behind == len(ends) or end <= starts[behind]
+            if start >= done and free and is_noise(encoding, text[start:end], limit):
                 spans.append(("random", start, end))
                 done = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -145,13 +160,14 @@ def mask_secrets(documents: DataFrame, vocabulary: str, limit: float = CHARACTER
                 out.append("".join([*parts, text[done:]]) if parts else text)
             yield pd.Series(out, dtype=object)
 
-    changed = ~F.col("text").eqNullSafe(F.col("masked_text"))
+    name = free_name(documents, "masked_text")
+    changed = ~F.col("text").eqNullSafe(F.col(name))
     # Not deterministic for Spark, which would else mask once for each use of the column.
-    named = documents.withColumn("masked_text", masked.asNondeterministic()("text"))
+    named = documents.withColumn(name, masked.asNondeterministic()("text"))
     if "n_chars" in documents.columns:
-        length = F.when(changed, F.length("masked_text")).otherwise(F.col("n_chars"))
+        length = F.when(changed, F.length(name)).otherwise(F.col("n_chars"))
         named = named.withColumn("n_chars", length.cast(documents.schema["n_chars"].dataType))
-    return named.withColumn("text", F.col("masked_text")).select(*documents.columns)
+    return named.withColumn("text", F.col(name)).select(*documents.columns)
 
 
 def span_list(spans: Column) -> Column:

@@ -26,6 +26,8 @@ from velocam.llm.labelled import FollowTheLeader, held_out, index_terms, sigmoid
 from velocam.llm.words import slices, word_hashes
 
 THRESHOLD = 0.5
+# Words of fewer documents than this are not learnt.
+LEAST_DOCUMENTS = 5
 
 
 def pair_score(vectors: np.ndarray) -> float:
@@ -158,26 +160,30 @@ def learn(
     return ToxicityModel(terms[used], weights[used], vectors[used], float(bias.weights()[0])), called
 
 
-def fit(
+def fit(labels: np.ndarray, documents: list[np.ndarray], least: int = LEAST_DOCUMENTS, **settings) -> ToxicityModel:
+    """Learn from the words of labelled documents; see :func:`fit_indexed`."""
+    return fit_indexed(labels, *index_terms(documents, least), **settings)
+
+
+def fit_indexed(
     labels: np.ndarray,
-    documents: list[np.ndarray],
+    terms: np.ndarray,
+    places: list[np.ndarray],
     factors: int = 4,
     epochs: int = 4,
     l1: float = 12.0,
     rate: float = 0.05,
-    least: int = 5,
     emphasis: float = 4.0,
 ) -> ToxicityModel:
-    """Learn from the words of labelled documents. Without any, every score is one half.
+    """Learn from labelled documents, given by the indexes of their ``terms``. Without any, every score is one half.
 
     ``emphasis`` is how much more a toxic document counts than another one, as
     they are the fewer.
     """
-    terms, places = index_terms(documents, least)
     pairs: list[tuple[int, int, int]] = []
     while True:
         model, called = learn(labels, terms, places, pairs, factors, epochs, l1, rate, emphasis)
-        more = [pair for pair in telling_pairs(labels, places, len(terms), called, least) if pair not in pairs]
+        more = [pair for pair in telling_pairs(labels, places, len(terms), called, LEAST_DOCUMENTS) if pair not in pairs]
         if not more:
             return model
         pairs += more
@@ -185,7 +191,7 @@ def fit(
 
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 20_000) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents that are not held out."""
-    return fit(*training_sample(documents, labels, label, word_hashes, sample_rows))
+    return fit_indexed(*training_sample(documents, labels, label, word_hashes, sample_rows, LEAST_DOCUMENTS))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
