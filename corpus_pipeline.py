@@ -3,6 +3,11 @@
 Each stage takes all documents that the stage before it kept, and its result
 is written before the next one starts, so a lost executor costs no more than
 the work of one stage.
+
+NULL and empty texts pass every stage and are packed as documents without words.
+Rows that repeat an id and a text are near duplicates, so one of them stays. An
+empty table gives an empty result. Columns other than ``doc_id`` and ``text`` come
+back as they are, whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
-from velocam.llm.documents import read_texts, small_batches
+from velocam.llm.documents import free_name, read_texts, small_batches
 from velocam.llm.id_filter import only, without
 from velocam.llm.tokens import vocabulary_file
 from velocam.session import stored
@@ -21,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic, judged by what the labels teach."""
     small_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.with_toxicity(docs, model, "_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
