@@ -59,6 +59,27 @@ def test_appending_a_loaded_day_is_refused(spark, workdir):
     assert target.max_id(target.read_target(spark, f"{workdir}/missing")) == 0
 
 
+def test_files_of_an_unfinished_load_are_not_read(spark, workdir, monkeypatch):
+    day = lambda d, i: spark.createDataFrame([_row(i, f"2023-06-0{d} 08:00:00", "P1", "D")], SPEED_TARGET)
+    path = f"{workdir}/target"
+    target.append_days(spark, day(1, 1), path)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the load was recorded")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(target, "_record", stop)
+        with pytest.raises(RuntimeError):
+            target.append_days(spark, day(2, 2), path)
+    # The files are there, but no reader sees them, and the day can be loaded again.
+    assert spark.read.parquet(path).count() == 2
+    assert [r.id for r in target.read_target(spark, path).collect()] == [1]
+    assert target.stored_days(spark, path, date(2023, 6, 1), date(2023, 6, 30)).count() == 1
+    assert target.append_days(spark, day(2, 2), path) == [date(2023, 6, 2)]
+    assert sorted(r.id for r in target.read_target(spark, path).collect()) == [1, 2]
+    assert [r.id for r in target.read_target(spark, path, [date(2023, 6, 2)]).collect()] == [2]
+
+
 def test_restart_loads_only_what_is_still_pending(spark, workdir):
     # Three days with output: the made-up golden day and copies one and two days later.
     day1 = [r for r in PASSAGES if r[0].day == 1]

@@ -13,11 +13,11 @@ Steps, in order:
    trajectory rows) for the CSV snapshots, and dense target ids from
    ``max id + 1`` over the kept rows.
 5. Write one snapshot per window and report per-window stage counts.
-6. Append the numbered rows to the target, each day all or nothing.
+6. Append the numbered rows to the target, all or nothing.
 
-A rerun finds no pending window and appends nothing. After a stop, days
-already in the target are skipped and the rest are loaded again from
-scratch, so no row is loaded twice.
+A rerun finds no pending window and appends nothing. After a stop, nothing of
+the load is visible and its windows are loaded again from scratch, so no row
+is loaded twice.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ def incremental_load(
     days = target.append_days(spark, rows, target_path)
     clock.lap("append")
 
-    appended = target.read_target(spark, target_path).where(F.to_date("data_hora").isin(days))
+    appended = target.read_target(spark, target_path, days)
     log.info("loaded %d windows from id %d; %s", len(starts), last_id + 1, clock)
     return LoadResult(starts, days, last_id + 1, appended, report)
 

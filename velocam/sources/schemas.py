@@ -128,6 +128,8 @@ SPEED_TARGET = _struct(
     ("hora_minuto", StringType()),
 )
 
-# The target as stored: the published columns plus the day partition that
-# makes each day's append a single, all-or-nothing partition.
-SPEED_TARGET_STORED = StructType(SPEED_TARGET.fields + [StructField("day", DateType(), True)])
+# The target as stored: the published columns, and the load and day of each folder.
+SPEED_TARGET_STORED = StructType(SPEED_TARGET.fields + [StructField("load", StringType(), True), StructField("day", DateType(), True)])
+
+# What the target records of each finished load: a row for every day it brought.
+LOADS = _struct(("load", StringType()), ("day", DateType()))

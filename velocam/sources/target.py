@@ -1,11 +1,14 @@
-"""The speed target: numbered rows stored as Parquet, one partition per day.
+"""The speed target: numbered rows stored as Parquet, by load and day.
 
-Partitioning by the passage date makes a day the unit of loading. New days
-are written with dynamic partition overwrite, whose commit moves each
-finished day folder into place in one rename, so a day is either fully
-present or absent, and a failed write leaves nothing visible. Appending a
-day that already has rows is refused, so loading the same rows twice adds
-nothing.
+Every load writes its files to a folder of its own. When all of them are there, one
+small record in the folder ``_loads`` names the load and its days, and only loads
+with a record are read. So a load is either fully present or absent, on any
+storage: nothing depends on folders being renamed at once. What a failed load
+has left is never read, and loading again starts afresh. Days that already have
+rows are refused, so loading the same rows twice adds nothing.
+
+Two loads of the same day must not run at the same time: neither would see the
+other's record.
 
 A JDBC target is also supported for databases; there Spark commits per
 task, so a day is atomic only when written through a staging table.
@@ -13,40 +16,57 @@ task, so a day is atomic only when written through a staging table.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from velocam.sources.schemas import SPEED_TARGET, SPEED_TARGET_STORED
+from velocam.sources.schemas import LOADS, SPEED_TARGET, SPEED_TARGET_STORED
 
 
 class AlreadyLoaded(RuntimeError):
     """Raised when an append would touch a day that already has rows."""
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame:
-    """The stored target with its declared schema; empty if nothing was written."""
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(SPEED_TARGET_STORED).parquet(path).select(*SPEED_TARGET.fieldNames())
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
+        return spark.createDataFrame([], schema)
+
+
+def finished_loads(spark: SparkSession, path: str) -> DataFrame:
+    """``load, day`` of every finished load of the target: a few rows for each."""
+    return _read_or_empty(spark, f"{path}/_loads", LOADS)
+
+
+def read_target(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
+    """The rows of all finished loads, or of some ``days`` only; empty if nothing was loaded."""
+    records = finished_loads(spark, path)
+    if days is not None:
+        records = records.where(F.col("day").isin(days))
+    loads = [r["load"] for r in records.select("load").distinct().collect()]
+    if not loads:
         return spark.createDataFrame([], SPEED_TARGET)
+    rows = spark.read.schema(SPEED_TARGET_STORED).parquet(path).where(F.col("load").isin(loads))
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days))
+    return rows.select(*SPEED_TARGET.fieldNames())
 
 
-def stored_days(spark: SparkSession, path: str, first_day, last_day) -> DataFrame:
+def stored_days(spark: SparkSession, path: str, first_day: date, last_day: date) -> DataFrame:
     """Days of ``first_day..last_day`` with rows in the target.
 
-    Read from the day partition values only, pruned to the range, so the
-    cost does not grow with the rows already loaded.
+    Read from the records of loads, so the cost does not grow with the rows
+    already loaded.
     """
-    try:
-        stored = spark.read.schema(SPEED_TARGET_STORED).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], "day date")
-    return stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).select("day").distinct()
+    days = finished_loads(spark, path).select("day").distinct()
+    return days.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
 
 
 def max_id(target: DataFrame) -> int:
@@ -54,49 +74,40 @@ def max_id(target: DataFrame) -> int:
     return int(target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).first()["max_id"])
 
 
-def _days_of(rows: DataFrame) -> list:
-    """Distinct days of a batch: at most one value per load window."""
-    return sorted(r["day"] for r in rows.select(F.to_date("data_hora").alias("day")).distinct().collect())
+def _write_files(rows: DataFrame, path: str, load: str) -> list[date]:
+    """Write the files of a load and return its days: at most one value per load window."""
+    folder = f"{path}/load={load}"
+    rows.select(*SPEED_TARGET.fieldNames()).withColumn("day", F.to_date("data_hora")).write.partitionBy("day").parquet(folder)
+    written = rows.sparkSession.read.schema("id long, day date").parquet(folder)
+    return sorted(r["day"] for r in written.select("day").distinct().collect())
+
+
+def _record(spark: SparkSession, path: str, load: str, days: list[date]) -> None:
+    """Make a load visible by adding a single file that names it."""
+    spark.createDataFrame([(load, day) for day in days], LOADS).coalesce(1).write.mode("append").parquet(f"{path}/_loads")
 
 
-def append_days(spark: SparkSession, rows: DataFrame, path: str) -> list:
-    """Append the 16-column ``rows`` to the target, each day all or nothing.
+def append_days(spark: SparkSession, rows: DataFrame, path: str) -> list[date]:
+    """Append the 16-column ``rows`` to the target, all or nothing.
 
     Returns the days written. Raises :class:`AlreadyLoaded` if any of them
-    already has a row in the target.
+    already has a row in the target. Every row needs a passage time.
     """
-    days = _days_of(rows)
-    if not days:
-        return []
-    present = (
-        read_target(spark, path)
-        .select(F.to_date("data_hora").alias("day"))
-        .where(F.col("day").isin(days))
-        .distinct()
-        .collect()
-    )
-    if present:
-        raise AlreadyLoaded(f"days already loaded: {sorted(r['day'] for r in present)}")
-    (
-        rows.select(*SPEED_TARGET.fieldNames())
-        .withColumn("day", F.to_date("data_hora"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    load = uuid.uuid4().hex
+    days = _write_files(rows, path, load)
+    if days:
+        present = finished_loads(spark, path).where(F.col("day").isin(days)).select("day").distinct().collect()
+        if present:
+            raise AlreadyLoaded(f"days already loaded: {sorted(r['day'] for r in present)}")
+        _record(spark, path, load, days)
     return days
 
 
 def write_target(rows: DataFrame, path: str) -> None:
     """Create a target from ``rows`` (the 16 published columns)."""
-    (
-        rows.select(*SPEED_TARGET.fieldNames())
-        .withColumn("day", F.to_date("data_hora"))
-        .write.mode("errorifexists")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    if not finished_loads(rows.sparkSession, path).isEmpty():
+        raise AlreadyLoaded(f"there is a target in {path} already")
+    append_days(rows.sparkSession, rows, path)
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
