@@ -166,12 +166,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")), "near-nodes")
 
     # The first member of each band that several nodes share; mates are the others.
-    keys = band_keys(nodes)
+    # Dealt once for both the count and the join, which would ask for rows without NULL by itself.
+    keys = band_keys(nodes).where("key IS NOT NULL AND node IS NOT NULL").repartition("key")
     shared = keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("first"), F.count("*").alias("members")).where("members > 1")
     mates = keys.join(shared, "key").where("node <> first").groupBy("node", "first").agg(F.max("members").alias("members"))
     mates = stored(mates, "near-mates")
 
-    sketched = nodes.select("node", "size", "registers")
+    # Sketches and full sets are only needed for nodes that share a band with another one.
+    involved = stored(mates.select("node").union(mates.select("first")).distinct(), "near-involved")
+    sketched = only(nodes.select(F.col("node").alias("doc_id"), "size", "registers"), involved.toDF("doc_id")).toDF("node", "size", "registers")
     pairs = mates.join(sketched, "node").join(sketched.toDF("first", "first_size", "first_registers"), "first")
     # Not deterministic for Spark, which would else compute it twice: to filter and to return it.
     estimate = F.pandas_udf(estimated_similarity, "double").asNondeterministic()
@@ -180,9 +183,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     likely = stored(pairs, "near-pairs")
     best = likely.groupBy("node").agg(F.max_by("first", F.struct("similarity", "first")).alias("first"))
 
-    # Full sets are only needed for nodes that share a band with another one.
-    involved = stored(mates.select("node").union(mates.select("first")).distinct(), "near-involved")
-
     def full_sets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
             sets = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), width)]
