@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from velocam.llm.components import connected_components
 from velocam.llm.documents import read_texts
-from velocam.llm.id_filter import only
+from velocam.llm.id_filter import maybe_listed, only
 from velocam.llm.words import SPACED, mixed, shingle_hashes, slices, word_hashes
 from velocam.session import stored
 
@@ -162,8 +162,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     Columns other than ``doc_id, text`` are ignored.
     """
     signed = stored(sketches(documents, width), "near-sketches")
-    nodes = signed.where("digest IS NOT NULL").groupBy("digest")
-    nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")), "near-nodes")
+    described = signed.where("digest IS NOT NULL")
+    # A set that only one document has is a node as it stands. Only the sketches of others are shuffled.
+    repeated = maybe_listed(described.groupBy("digest").count().where("count > 1").select("digest"), F.col("digest"))
+    once = described.where(~repeated).select("digest", F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "registers")
+    copies = described.where(repeated).groupBy("digest")
+    copies = copies.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers"))
+    nodes = stored(once.union(copies), "near-nodes")
 
     # The first member of each band that several nodes share; mates are the others.
     # Dealt once for both the count and the join, which would ask for rows without NULL by itself.
@@ -174,7 +179,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # Sketches and full sets are only needed for nodes that share a band with another one.
     involved = stored(mates.select("node").union(mates.select("first")).distinct(), "near-involved")
-    sketched = only(nodes.select(F.col("node").alias("doc_id"), "size", "registers"), involved.toDF("doc_id")).toDF("node", "size", "registers")
+    sketched = nodes.where(maybe_listed(involved, F.col("node"))).select("node", "size", "registers")
     pairs = mates.join(sketched, "node").join(sketched.toDF("first", "first_size", "first_registers"), "first")
     # Not deterministic for Spark, which would else compute it twice: to filter and to return it.
     estimate = F.pandas_udf(estimated_similarity, "double").asNondeterministic()
