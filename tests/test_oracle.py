@@ -27,13 +27,15 @@ ODD = [
     "unmatched_site_coordinates",
     "trip_flows",
     "cloned_plate_suspects",
+    "congestion_episodes",
+    "misread_plate_links",
     "camera_day_health",
     "stream_revision_log",
 ]
 
 
 def test_catalogue_is_complete():
-    assert len(JOBS) == 65
+    assert len(JOBS) == 67
 
 
 @pytest.fixture(scope="module")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, tables
 from tests.test_golden import EXPECTED, JUNE, PASSAGES
 from velocam.plans.load import incremental_load
+from velocam.plans.repair import repair_loaded_days
 from velocam.plans.windows import DailyWindows
 from velocam.sources import snapshots, target
 from velocam.sources.schemas import SPEED_TARGET
@@ -95,3 +96,38 @@ def test_restart_loads_only_what_is_still_pending(spark, workdir):
     ids = [r.id for r in target.read_target(spark, path).orderBy("id").collect()]
     assert ids == list(range(1, len(ids) + 1))
     assert len(ids) == 3 * len(EXPECTED)
+
+
+def test_repair_replaces_only_days_that_differ(spark, workdir, monkeypatch):
+    day1 = [r for r in PASSAGES if r[0].day == 1]
+    later = lambda k: [(t + timedelta(days=k), p, s, m, c) for t, p, s, m, c in day1]
+    days = DailyWindows(date(2023, 6, 1), date(2023, 6, 4))
+    path = f"{workdir}/target"
+    # 1 June is right, 2 June lacks a row, 3 June no longer has passages, 4 June is not loaded.
+    first = incremental_load(spark, tables(spark, day1), path, f"{workdir}/s", DailyWindows(days.first_day, days.first_day))
+    right = first.appended.collect()
+    stale = [_row(50, "2023-06-02 08:00:00", "P1", "D"), _row(51, "2023-06-03 08:00:00", "P1", "D"), _row(52, "2023-07-01 08:00:00", "P1", "D")]
+    target.append_days(spark, spark.createDataFrame(stale, SPEED_TARGET), path)
+    source = tables(spark, day1 + later(1) + later(3))
+    before = sorted(target.read_target(spark, path).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped before the repair was recorded")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(target, "_record", stop)
+        with pytest.raises(RuntimeError):
+            repair_loaded_days(spark, source, path, days)
+    assert sorted(target.read_target(spark, path).collect()) == before
+
+    assert repair_loaded_days(spark, source, path, days) == [date(2023, 6, 2), date(2023, 6, 3)]
+    after = sorted(target.read_target(spark, path).collect())
+    new = [r for r in after if r.id > 52]
+    assert [r for r in after if r.id <= 52] == sorted(right) + [tuple(stale[2])]
+    # The repaired day has the rows of 1 June, one day later and with new ids.
+    assert [r.id for r in new] == list(range(53, 53 + len(right)))
+    assert [(r.data_hora - timedelta(days=1), *r[2:]) for r in new] == [tuple(r)[1:] for r in sorted(right)]
+    assert repair_loaded_days(spark, source, path, days) == []
+    assert sorted(target.read_target(spark, path).collect()) == after
+    # An emptied day is pending again, and can be loaded.
+    assert incremental_load(spark, tables(spark, later(2)), path, f"{workdir}/s", days).days == [date(2023, 6, 3)]

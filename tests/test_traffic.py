@@ -1,4 +1,4 @@
-"""Trips, cloned plates, missing distances, camera health and late reads, on
+"""Trips, jams, cloned and misread plates, missing distances, camera health and late reads, on
 small cases derived by hand. All plates, cameras and reads are made up for the test."""
 
 from __future__ import annotations
@@ -6,13 +6,13 @@ from __future__ import annotations
 import heapq
 import random
 import statistics
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tests.builders import at, tables
 from velocam.functions.medians import exact_median
-from velocam.operators import cameras, distances, routes, speed, trajectory, trips
+from velocam.operators import cameras, congestion, distances, misreads, routes, speed, trajectory, trips
 from velocam.plans.windows import DailyWindows
 from velocam.sources.schemas import ARRIVALS, SOURCE_SCHEMAS
 from velocam.streaming import revisions
@@ -72,6 +72,60 @@ def test_a_leg_at_the_limit_is_possible(spark, policy):
     assert [tuple(r) for r in found] == [("X1", 6, 2, at("2023-06-02 00:00:03.999999"), at("2023-06-02 10:00:00"))]
 
 
+@pytest.mark.parametrize("policy", POLICIES)
+def test_jams_pass_midnight_and_end_without_legs(spark, policy):
+    def leg(start, seconds, plate):
+        first = at(start)
+        return [(first, plate, "A", 50, 43), (first + timedelta(seconds=seconds), plate, "B", 50, 43)]
+
+    starts = [
+        # Usual times of 100 seconds.
+        *[(f"2023-06-01 08:0{k}:00", 100) for k in range(7)],
+        # Slow before and after midnight: exactly twice as long, then the mean of 300 and 400.
+        ("2023-06-01 23:45:00", 200),
+        ("2023-06-02 00:00:00", 300),
+        ("2023-06-02 00:14:59.999999", 400),
+        # A quarter-hour without legs lies between, so this is another episode.
+        ("2023-06-02 00:30:00", 250),
+        # Over 30 minutes: not driven in one go.
+        ("2023-06-02 00:45:00", 1801),
+    ]
+    rows = [row for k, (start, seconds) in enumerate(starts) for row in leg(start, seconds, f"V{k}")]
+    # One plate with several reads: back from B to A in 60 seconds.
+    rows.append((at("2023-06-01 08:02:40"), "V0", "A", 50, 43))
+    found = congestion.congestion_episodes(tables(spark, rows), JUNE, policy=policy).orderBy("started_at").collect()
+    assert [tuple(r)[4:] for r in found] == [
+        (at("2023-06-01 23:45:00"), at("2023-06-02 00:15:00"), 3, 100.0, 350.0),
+        (at("2023-06-02 00:30:00"), at("2023-06-02 00:45:00"), 1, 100.0, 250.0),
+    ]
+
+
+def test_single_reads_are_linked_to_alike_plates_around_them(spark):
+    rows = [
+        # One letter differs; exactly 30 minutes before, in the day before, and a microsecond after.
+        ("2023-06-01 23:40:00", "ABC1234", "A"),
+        ("2023-06-02 00:10:00", "ABC1Z34", "B"),
+        ("2023-06-02 00:10:00", "ABC1234", "B"),
+        ("2023-06-02 00:10:00.000001", "ABC1234", "C"),
+        # Alike by case and outer spaces only.
+        ("2023-06-02 00:00:00", " abc1z34 ", "C"),
+        ("2023-06-02 00:20:00", " abc1z34 ", "C"),
+        # Another length, two places, and an accent that keeps its case.
+        *[(f"2023-06-02 00:{m}:00", plate, "A") for m in ("05", "15") for plate in ("ABC1Z345", "ABD1Z35")],
+        ("2023-06-02 10:00:00", "É1", "A"),
+        *[(f"2023-06-02 {t}:00", "é2", "A") for t in ("09:59", "10:01")],
+        # Too late by a microsecond.
+        ("2023-06-02 15:00:00", "XYZ9", "A"),
+        *[(f"2023-06-02 {t}", "XYZ8", "A") for t in ("14:59:00", "15:30:00.000001")],
+    ]
+    links = misreads.misread_plate_links(speed.stages(drives(spark, rows), JUNE).neighbours).collect()
+    lone = at("2023-06-02 00:10:00")
+    assert sorted((r.passed_at, r.plate, r.probable_plate, r.before_at, r.after_at) for r in links) == [
+        (lone, "ABC1Z34", " abc1z34 ", at("2023-06-02 00:00:00"), at("2023-06-02 00:20:00")),
+        (lone, "ABC1Z34", "ABC1234", at("2023-06-01 23:40:00"), at("2023-06-02 00:10:00.000001")),
+    ]
+
+
 def test_missing_pairs_get_the_shortest_way_round(spark):
     # Roads: A-B 1000, B-C 3000, C-D 500 and back to A only from B.
     rows = [(f"2023-06-01 0{k}:00:00", "V", site) for k, site in enumerate("ADBDAA")] + [("2023-06-02 08:00:00", "V", "A"), ("2023-06-02 09:00:00", "V", "D")]

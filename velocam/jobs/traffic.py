@@ -1,13 +1,13 @@
-"""Jobs on whole journeys, cameras and the feed: trips, cloned plates, missing distances, silences, late reads."""
+"""Jobs on whole journeys, cameras and the feed: trips, jams, cloned and misread plates, missing distances, silences, late reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from velocam.jobs.cleaning import repeat_rows
-from velocam.jobs.common import DAILY, tables
-from velocam.jobs.speeds_sql import COMPLETE, DISTINCT, EDGES, PRUNED, with_daily
-from velocam.operators import cameras, distances, routes, trips
+from velocam.jobs.common import DAILY, daily_stages, tables
+from velocam.jobs.speeds_sql import COMPLETE, COUNTS, DISTINCT, EDGES, PRUNED, with_daily
+from velocam.operators import cameras, congestion, distances, misreads, routes, trips
 from velocam.session import fresh_folder
 from velocam.streaming import revisions
 
@@ -52,6 +52,45 @@ SELECT plate, count(*) AS passages, count(*) FILTER (impossible) AS impossible_l
 FROM judged GROUP BY plate HAVING count(*) FILTER (impossible) > 0""",
 )
 
+CONGESTION_EPISODES_SQL = with_daily(
+    COMPLETE + "," + PRUNED + "," + DISTINCT + "," + EDGES + f""",
+pairs AS (
+    SELECT lat AS from_lat, lon AS from_lon, passed_at, lead(lat) OVER w AS to_lat, lead(lon) OVER w AS to_lon,
+           epoch_us(lead(passed_at) OVER w) - epoch_us(passed_at) AS leg_us
+    FROM distinct_passages WINDOW w AS (PARTITION BY plate ORDER BY {_ORDER})
+),
+driven AS (
+    SELECT pairs.*, time_bucket(INTERVAL 15 MINUTE, passed_at) AS slot FROM pairs JOIN edges USING (from_lat, from_lon, to_lat, to_lon)
+    WHERE distance_m > 0 AND distance_m * 3600000 <= 400 * leg_us AND leg_us <= 1800000000
+),
+usual AS (SELECT from_lat, from_lon, to_lat, to_lon, median(leg_us) AS usual_us FROM driven GROUP BY ALL),
+slots AS (SELECT from_lat, from_lon, to_lat, to_lon, slot, count(*) AS legs, median(leg_us) AS slot_us FROM driven GROUP BY ALL),
+slow AS (
+    SELECT *, slot - INTERVAL 15 MINUTE * row_number() OVER (PARTITION BY from_lat, from_lon, to_lat, to_lon ORDER BY slot) AS run
+    FROM slots JOIN usual USING (from_lat, from_lon, to_lat, to_lon) WHERE slot_us >= 2 * usual_us
+)""",
+    """
+SELECT from_lat, from_lon, to_lat, to_lon, min(slot) AS started_at, max(slot) + INTERVAL 15 MINUTE AS ended_at,
+       CAST(sum(legs) AS BIGINT) AS legs, any_value(usual_us) / 1000000 AS usual_s, max(slot_us) / 1000000 AS worst_s
+FROM slow GROUP BY from_lat, from_lon, to_lat, to_lon, run""",
+)
+
+MISREAD_PLATE_LINKS_SQL = with_daily(
+    COMPLETE + "," + PRUNED + "," + DISTINCT + "," + COUNTS + """,
+plates AS (
+    SELECT DISTINCT plate, translate(trim(plate, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS form
+    FROM distinct_passages
+),
+masked AS (SELECT plate, k, form[:k - 1] || ' ' || form[k + 1:] AS rest FROM plates, generate_series(1, 40) AS g(k) WHERE k <= length(form)),
+alike AS (SELECT DISTINCT a.plate, b.plate AS probable_plate FROM masked a JOIN masked b USING (k, rest) WHERE a.plate <> b.plate)""",
+    """
+SELECT l.passed_at, l.plate, l.lat, l.lon, a.probable_plate,
+       max(o.passed_at) FILTER (o.passed_at < l.passed_at) AS before_at, min(o.passed_at) FILTER (o.passed_at > l.passed_at) AS after_at
+FROM counted l JOIN alike a ON a.plate = l.plate JOIN distinct_passages o ON o.plate = a.probable_plate
+ AND o.passed_at BETWEEN l.passed_at - INTERVAL 30 MINUTE AND l.passed_at + INTERVAL 30 MINUTE
+WHERE l.passage_count = 1 GROUP BY ALL HAVING before_at IS NOT NULL AND after_at IS NOT NULL""",
+)
+
 CAMERA_DAY_HEALTH_SQL = """
 WITH days AS (
     SELECT e.id AS equipment_id, CAST(d AS DATE) AS day, CAST(d AS TIMESTAMP) AS midnight
@@ -112,6 +151,16 @@ def cloned_plate_suspects(spark: SparkSession, root: str) -> DataFrame:
     return trips.cloned_plate_suspects(tables(spark, root), DAILY)
 
 
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When and where traffic took at least twice its usual time, and for how long."""
+    return congestion.congestion_episodes(tables(spark, root), DAILY)
+
+
+def misread_plate_links(spark: SparkSession, root: str) -> DataFrame:
+    """Single reads of a plate, with the plates they were probably misread from."""
+    return misreads.misread_plate_links(daily_stages(spark, root).neighbours)
+
+
 def missing_distance_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Driven camera pairs without a road distance, with the shortest known way round."""
     return routes.missing_distance_pairs(repeat_rows(spark, root), distances.directed_edges(tables(spark, root).distances))

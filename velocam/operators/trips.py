@@ -77,22 +77,32 @@ def trip_flows(tables: Tables, scheme: WindowScheme, policy: trajectory.SkewPoli
     return exact_median(trips, keys, "duration_us").select(*keys, F.col("rows").alias("trips"), (F.col("median") / 1_000_000).alias("median_duration_s"))
 
 
-def cloned_plate_suspects(tables: Tables, scheme: WindowScheme, limit: int = speed.SPEED_LIMIT, policy: trajectory.SkewPolicy | None = None) -> DataFrame:
-    """Plates read at two cameras too far apart for the time between.
+def legs(tables: Tables, scheme: WindowScheme, policy: trajectory.SkewPolicy | None = None) -> DataFrame:
+    """Every passage with ``next_lat, next_lon`` of the plate's next one, midnight or not, ``leg_m`` and ``leg_us``.
 
-    A leg leads from a passage to the plate's next one, midnight or not. It is
-    impossible if its road distance takes more than ``limit`` km/h, fractions of a
-    second included; legs without a distance, or with none to cover, are possible.
+    ``leg_m`` is the road distance, NULL if it is not known, and ``leg_us`` the time
+    between in microseconds. Both are NULL for a plate's last passage.
     """
     period = speed.stages(tables, WholePeriod(scheme), policy)
-    legs = distances.lookup(period.neighbours, period.lookups.edges, "lat", "lon", "next_lat", "next_lon", "leg_m")
+    found = distances.lookup(period.neighbours, period.lookups.edges, "lat", "lon", "next_lat", "next_lon", "leg_m")
+    return found.withColumn("leg_us", micros_between(F.col("passed_at"), F.col("next_passed_at")))
+
+
+def impossible(limit: int = speed.SPEED_LIMIT) -> Column:
+    """Legs whose road distance takes more than ``limit`` km/h, fractions of a second included.
+
+    Legs without a distance, or with none to cover, are possible.
+    """
     # metres / (us / 1,000,000) * 3.6 > limit, in whole numbers.
-    needed = F.col("leg_m") * 3_600_000 > micros_between(F.col("passed_at"), F.col("next_passed_at")) * limit
-    impossible = (F.col("leg_m") > 0) & needed
-    found = legs.groupBy("plate").agg(
+    return (F.col("leg_m") > 0) & (F.col("leg_m") * 3_600_000 > F.col("leg_us") * limit)
+
+
+def cloned_plate_suspects(tables: Tables, scheme: WindowScheme, limit: int = speed.SPEED_LIMIT, policy: trajectory.SkewPolicy | None = None) -> DataFrame:
+    """Plates read at two cameras too far apart for the time between."""
+    found = legs(tables, scheme, policy).groupBy("plate").agg(
         F.first("passage_count").alias("passages"),
-        F.count_if(impossible).alias("impossible_legs"),
-        F.min(F.when(impossible, F.col("next_passed_at"))).alias("first_at"),
-        F.max(F.when(impossible, F.col("next_passed_at"))).alias("last_at"),
+        F.count_if(impossible(limit)).alias("impossible_legs"),
+        F.min(F.when(impossible(limit), F.col("next_passed_at"))).alias("first_at"),
+        F.max(F.when(impossible(limit), F.col("next_passed_at"))).alias("last_at"),
     )
     return found.where("impossible_legs > 0")

@@ -131,5 +131,5 @@ SPEED_TARGET = _struct(
 # The target as stored: the published columns, and the load and day of each folder.
 SPEED_TARGET_STORED = StructType(SPEED_TARGET.fields + [StructField("load", StringType(), True), StructField("day", DateType(), True)])
 
-# What the target records of each finished load: a row for every day it brought.
-LOADS = _struct(("load", StringType()), ("day", DateType()))
+# What the target records of each finished load: a row for every day it brought or, without a ``load``, emptied.
+LOADS = _struct(("load", StringType()), ("day", DateType()), ("number", LongType()))

@@ -7,6 +7,9 @@ storage: nothing depends on folders being renamed at once. What a failed load
 has left is never read, and loading again starts afresh. Days that already have
 rows are refused, so loading the same rows twice adds nothing.
 
+Loads are numbered, and a day has the rows of the latest load that names it. So days
+are replaced in the same way: one record hides their old rows and shows the new ones.
+
 Two loads of the same day must not run at the same time: neither would see the
 other's record.
 
@@ -20,7 +23,7 @@ import uuid
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,21 +44,27 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def finished_loads(spark: SparkSession, path: str) -> DataFrame:
-    """``load, day`` of every finished load of the target: a few rows for each."""
-    return _read_or_empty(spark, f"{path}/_loads", LOADS)
+    """``load, day`` for every day with rows, and the load that they are from."""
+    latest = F.max("number").over(Window.partitionBy("day"))
+    records = _read_or_empty(spark, f"{path}/_loads", LOADS).withColumn("_latest", latest)
+    return records.where("load IS NOT NULL AND number = _latest").select("load", "day")
+
+
+def _part() -> Column:
+    """Names the files of one load and day; made of partition columns only, so that other files are not opened."""
+    return F.concat_ws("/", F.col("load"), F.coalesce(F.col("day").cast("string"), F.lit("")))
 
 
 def read_target(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
-    """The rows of all finished loads, or of some ``days`` only; empty if nothing was loaded."""
+    """The rows of every day, or of some ``days`` only; empty if nothing was loaded."""
     records = finished_loads(spark, path)
     if days is not None:
         records = records.where(F.col("day").isin(days))
-    loads = [r["load"] for r in records.select("load").distinct().collect()]
-    if not loads:
+    # One short text for each loaded day.
+    parts = [r["part"] for r in records.select(_part().alias("part")).collect()]
+    if not parts:
         return spark.createDataFrame([], SPEED_TARGET)
-    rows = spark.read.schema(SPEED_TARGET_STORED).parquet(path).where(F.col("load").isin(loads))
-    if days is not None:
-        rows = rows.where(F.col("day").isin(days))
+    rows = spark.read.schema(SPEED_TARGET_STORED).parquet(path).where(_part().isin(parts))
     return rows.select(*SPEED_TARGET.fieldNames())
 
 
@@ -79,19 +88,21 @@ def _write_files(rows: DataFrame, path: str, load: str) -> list[date]:
     folder = f"{path}/load={load}"
     rows.select(*SPEED_TARGET.fieldNames()).withColumn("day", F.to_date("data_hora")).write.partitionBy("day").parquet(folder)
     written = rows.sparkSession.read.schema("id long, day date").parquet(folder)
-    return sorted(r["day"] for r in written.select("day").distinct().collect())
+    return sorted((r["day"] for r in written.select("day").distinct().collect()), key=lambda day: day or date.min)
 
 
-def _record(spark: SparkSession, path: str, load: str, days: list[date]) -> None:
-    """Make a load visible by adding a single file that names it."""
-    spark.createDataFrame([(load, day) for day in days], LOADS).coalesce(1).write.mode("append").parquet(f"{path}/_loads")
+def _record(spark: SparkSession, path: str, load: str, days: list[date], emptied: list[date] | None = None) -> None:
+    """Make a load visible by adding a single file that names it and its days."""
+    number = 1 + _read_or_empty(spark, f"{path}/_loads", LOADS).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    rows = [(load, day, number) for day in days] + [(None, day, number) for day in emptied or []]
+    spark.createDataFrame(rows, LOADS).coalesce(1).write.mode("append").parquet(f"{path}/_loads")
 
 
 def append_days(spark: SparkSession, rows: DataFrame, path: str) -> list[date]:
     """Append the 16-column ``rows`` to the target, all or nothing.
 
     Returns the days written. Raises :class:`AlreadyLoaded` if any of them
-    already has a row in the target. Every row needs a passage time.
+    already has a row in the target.
     """
     load = uuid.uuid4().hex
     days = _write_files(rows, path, load)
@@ -103,6 +114,20 @@ def append_days(spark: SparkSession, rows: DataFrame, path: str) -> list[date]:
     return days
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, days: list[date]) -> None:
+    """Replace all rows of ``days`` by the 16-column ``rows``, all days or none.
+
+    A day without new rows ends up empty. ``rows`` may be made from the
+    target's own rows, as no file is changed. Rows of other days are an error.
+    """
+    load = uuid.uuid4().hex
+    written = _write_files(rows, path, load)
+    if not set(written) <= set(days):
+        raise ValueError(f"rows of days that are not to be replaced: {sorted(set(written) - set(days), key=str)}")
+    if days:
+        _record(spark, path, load, written, [day for day in days if day not in written])
+
+
 def write_target(rows: DataFrame, path: str) -> None:
     """Create a target from ``rows`` (the 16 published columns)."""
     if not finished_loads(rows.sparkSession, path).isEmpty():
