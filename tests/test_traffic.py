@@ -11,8 +11,9 @@ from datetime import date, timedelta
 import pytest
 
 from tests.builders import at, tables
+from velocam.jobs import traffic
 from velocam.functions.medians import exact_median
-from velocam.operators import cameras, congestion, distances, misreads, routes, speed, trajectory, trips
+from velocam.operators import cameras, congestion, distances, forecast, misreads, routes, speed, trajectory, trips
 from velocam.plans.windows import DailyWindows
 from velocam.sources.schemas import ARRIVALS, SOURCE_SCHEMAS
 from velocam.streaming import revisions
@@ -100,6 +101,34 @@ def test_jams_pass_midnight_and_end_without_legs(spark, policy):
     ]
 
 
+def test_forecasts_use_the_pace_of_the_measured_speed(spark):
+    def leg(start, seconds, plate, kmh):
+        return [(at(start), plate, "A", kmh, 1), (at(start) + timedelta(seconds=seconds), plate, "B", kmh, 1)]
+
+    # 1000 m from A to B: 50 seconds at 72 km/h, 90 seconds for the few at 40 km/h.
+    learned = [(f"2023-06-01 08:{k:02}:00", 50, f"V{k}", 72) for k in range(20)] + [("2023-06-01 09:00:00", 90, "S", 40)]
+    # Still on its way at midnight, so neither learned from nor predicted.
+    later = [("2023-06-01 23:59:00", 80, "N", 72), ("2023-06-02 08:00:00", 55, "W", 74), ("2023-06-02 09:00:00", 70, "X", 999)]
+    legs = lambda rows: congestion.driven_legs(tables(spark, [read for r in rows for read in leg(*r)]), JUNE)
+    got = forecast.travel_time_forecast(legs(learned + later), date(2023, 6, 2)).orderBy("started_at").collect()
+    assert [(r.plate, r.actual_s, r.predicted_s) for r in got] == [("W", 55.0, 50.0), ("X", 70.0, 50.0)]
+    # Nothing to learn from: 1000 m at 40 km/h.
+    assert [r.predicted_s for r in forecast.travel_time_forecast(legs(later[1:]), date(2023, 6, 2)).collect()] == [90.0, 90.0]
+
+
+def test_forecasts_beat_the_usual_time_of_the_pair(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    found = traffic.travel_time_forecast(spark, root).toPandas()
+    legs = congestion.driven_legs(traffic.tables(spark, root), traffic.DAILY).toPandas()
+    pair = distances.PAIR
+    past = legs[legs.next_passed_at < str(traffic.LEARN_UNTIL)]
+    ahead = legs[legs.passed_at >= str(traffic.LEARN_UNTIL)].merge(past.groupby(pair).leg_us.median().rename("usual"), on=pair, how="left")
+    usual = ahead.usual.fillna(ahead.leg_m * (past.leg_us / past.leg_m).median())
+    plain = ((usual - ahead.leg_us).abs() / ahead.leg_us).median()
+    assert len(found) == len(ahead) > 1000 and found.predicted_s.gt(0).all()
+    assert ((found.predicted_s - found.actual_s).abs() / found.actual_s).median() <= 0.7 * plain
+
+
 def test_single_reads_are_linked_to_alike_plates_around_them(spark):
     rows = [
         # One letter differs; exactly 30 minutes before, in the day before, and a microsecond after.

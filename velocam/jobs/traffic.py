@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velocam.jobs.cleaning import repeat_rows
 from velocam.jobs.common import DAILY, daily_stages, tables
 from velocam.jobs.speeds_sql import COMPLETE, COUNTS, DISTINCT, EDGES, PRUNED, with_daily
-from velocam.operators import cameras, congestion, distances, misreads, routes, trips
+from velocam.operators import cameras, congestion, distances, forecast, misreads, routes, trips
 from velocam.session import fresh_folder
 from velocam.streaming import revisions
 
+# Travel times are learned from three weeks and predicted for the fourth.
+LEARN_UNTIL = date(2023, 2, 22)
+
 _ORDER = "passed_at, lat, lon, serial_no, speed_measured, district, region, class_code, class_desc"
 
 TRIP_FLOWS_SQL = with_daily(
@@ -156,6 +161,11 @@ def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
     return congestion.congestion_episodes(tables(spark, root), DAILY)
 
 
+def travel_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How long each vehicle takes to its next camera, predicted and actual."""
+    return forecast.travel_time_forecast(congestion.driven_legs(tables(spark, root), DAILY), LEARN_UNTIL)
+
+
 def misread_plate_links(spark: SparkSession, root: str) -> DataFrame:
     """Single reads of a plate, with the plates they were probably misread from."""
     return misreads.misread_plate_links(daily_stages(spark, root).neighbours)

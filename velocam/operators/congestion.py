@@ -17,14 +17,16 @@ SLOT_MINUTES = 15
 
 
 def driven_legs(tables: Tables, scheme: WindowScheme, limit: int = speed.SPEED_LIMIT, policy: trajectory.SkewPolicy | None = None) -> DataFrame:
-    """``passed_at, plate, PAIR, leg_m, leg_us`` of legs that were driven in one go.
+    """``passed_at, next_passed_at, plate, speed_measured, PAIR, leg_m, leg_us`` of legs that were driven in one go.
 
     These have a road distance above 0, are possible at ``limit`` km/h and last no
     longer than the pause that ends a trip.
     """
     direct = (F.col("leg_m") > 0) & ~trips.impossible(limit) & (F.col("leg_us") <= trips.PAUSE_MINUTES * 60_000_000)
     points = [F.col(c).alias(name) for c, name in zip(["lat", "lon", "next_lat", "next_lon"], PAIR)]
-    return trips.legs(tables, scheme, policy).where(direct).select("passed_at", "plate", *points, "leg_m", "leg_us")
+    return trips.legs(tables, scheme, policy).where(direct).select(
+        "passed_at", "next_passed_at", "plate", "speed_measured", *points, "leg_m", "leg_us"
+    )
 
 
 def congestion_episodes(
