@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.llm.documents import read_texts
-from velocam.session import fresh_folder
+from velocam.llm.id_filter import maybe_listed
+from velocam.session import fresh_folder, stored
 
 # Payloads of fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 100
+# Tasks that the pages of one payload are dealt to.
+PARTS = 16
 CAPTURED = "1970-01-01T00:00:00Z"
 INDEX = "archive string, offset long, length long, record_id string, record_type string"
 
@@ -44,8 +47,14 @@ def with_first_copies(pages: DataFrame) -> DataFrame:
         .where("first_id < last_id")
         .drop("last_id")
     )
-    joined = rows.join(repeated, "digest", "left")
-    return joined.withColumn("first_id", F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")))
+    repeated = stored(repeated, "repeated-payloads")
+    # Only pages that may share their payload are moved, those of a frequent payload to several tasks.
+    listed = maybe_listed(repeated, F.col("digest"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    suspects = rows.where(listed).withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
+    joined = suspects.join(repeated.withColumn("part", part), ["digest", "part"], "left").select(*rows.columns, "first_id")
+    joined = joined.withColumn("first_id", F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")))
+    return joined.unionByName(rows.where(~listed).withColumn("first_id", F.lit(None).cast(repeated.schema["first_id"].dataType)))
 
 
 def write_archives(pages: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
