@@ -50,6 +50,13 @@ def test_sequences_have_no_gaps_and_repeated_rows_are_all_packed(spark):
     assert len(sequences) <= 1.03 * sum(r[1] for r in rows) / 100 + 1
 
 
+def test_columns_of_the_caller_keep_their_names(spark):
+    rows = [(60, "a", "b", "c"), (40, "d", "e", "f"), (100, "g", "h", "i")]
+    out = pack(spark.createDataFrame(rows, "length long, offset string, sequence_id string, sequence_row string"), capacity=100)
+    assert sorted(out.select("length", "offset", "sequence_id", "sequence_row").collect()) == sorted(rows)
+    assert {(r.length, r.offset_) for r in out.collect()} in ({(60, 0), (40, 60), (100, 0)}, {(40, 0), (60, 40), (100, 0)})
+
+
 def test_an_empty_table_gives_no_sequence(documents):
     assert pack(token_pieces(documents([]), vocabulary_file())).count() == 0
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocam.llm.documents import read_texts
+from velocam.llm.documents import free_name, read_texts
 from velocam.llm.tokens import load_encoding, ordinary_ids, vocabulary_file
 from velocam.session import stored
 
@@ -166,10 +166,12 @@ def pack(
 
     ``pieces`` needs a column ``length`` between 1 and ``capacity``; its other
     columns come back unchanged. Rows may repeat: each is packed on its own.
-    An empty table gives an empty result. Offsets run without gaps from 0.
+    An empty table gives an empty result. Offsets run without gaps from 0. If
+    ``pieces`` has a column of either name, the new one gets an underscore added.
     """
-    numbered = stored(pieces.withColumn("sequence_row", F.monotonically_increasing_id()), "packing-pieces")
-    short = numbered.where(F.col("length") < capacity).select("sequence_row", F.col("length").cast("int"))
+    row, sequence, offset = (free_name(pieces, name) for name in ("sequence_row", "sequence_id", "offset"))
+    numbered = stored(pieces.withColumn(row, F.monotonically_increasing_id()), "packing-pieces")
+    short = numbered.where(F.col("length") < capacity).select(F.col(row).alias("sequence_row"), F.col("length").cast("int"))
     chunks = max(1, round(short.count() / chunk_size))
     state = (
         short.groupBy(F.pmod(F.xxhash64("sequence_row"), F.lit(chunks)).alias("chunk"))
@@ -223,10 +225,10 @@ def pack(
     packed = best.select("s").mapInPandas(places, "sequence_row long, sequence_id long, offset long")
     # A full piece is a sequence of its own, numbered like all others by its first row.
     return (
-        numbered.join(packed, "sequence_row", "left")
-        .withColumn("sequence_id", F.coalesce("sequence_id", "sequence_row"))
-        .withColumn("offset", F.coalesce("offset", F.lit(0).cast("long")))
-        .drop("sequence_row")
+        numbered.join(packed.toDF(row, sequence, offset), row, "left")
+        .withColumn(sequence, F.coalesce(sequence, row))
+        .withColumn(offset, F.coalesce(offset, F.lit(0).cast("long")))
+        .drop(row)
     )
 
 
