@@ -35,7 +35,7 @@ def brute_force(documents, benchmark):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block", [50_000, 7])
+@pytest.mark.parametrize("block", [2_000_000, 300])
 def test_matches_brute_force(spark, documents, block):
     rng = random.Random(11)
     vocabulary = ["the", "of", "Über", "a1", "it's", "x", "Ünd", "is"]
@@ -45,7 +45,7 @@ def test_matches_brute_force(spark, documents, block):
     docs = [(k, text(rng.randint(0, 60)) + " " + (rng.choice(items)[1] or "")[: rng.randint(0, 90)].upper()) for k in range(60)]
     docs += [(100, None), (101, ""), (102, " . "), (103, items[7][1]), (103, items[7][1])]
     benchmark = spark.createDataFrame([(a, b, 1) for a, b in items], "item_id long, text string, doc_id int")
-    got = find_contamination(documents(docs), benchmark, items_per_block=block).collect()
+    got = find_contamination(documents(docs), benchmark, block_characters=block).collect()
     assert sorted(map(tuple, got)) == brute_force(docs, items)
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -157,7 +156,21 @@ def scan_block(documents: DataFrame, items: list[tuple[object, str | None]], win
     return documents.withColumn("digest", F.xxhash64("text")).mapInPandas(scan, "doc_id long, digest long, n_words long, hits array<int>, items array<string>")
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, items_per_block: int = 50_000) -> DataFrame:
+def blocks(items: Iterable[tuple[object, str | None]], characters: int) -> Iterator[list[tuple[object, str | None]]]:
+    """``items`` in lists of about ``characters`` characters of text, with one item at least."""
+    block, size = [], 0
+    for item in items:
+        more = len(item[1] or "") + 1
+        if block and size + more > characters:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += more
+    if block:
+        yield block
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_characters: int = 2_000_000) -> DataFrame:
     """Benchmark items that occur in each document, and the words they cover.
 
     ``documents`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``;
@@ -168,12 +181,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     that repeat an id count once; items without an id mark words, but are not
     listed.
 
-    Executors get the benchmark in blocks of ``items_per_block`` items, with
-    one pass over the documents for each, so its size is not limited.
+    Executors get the benchmark in blocks of ``block_characters`` characters of
+    text, which bounds the windows of each, with one pass over the documents for
+    every block. So neither the number of items nor their length is limited by memory.
     """
     pairs = documents.select("doc_id", "text")
     items = map(tuple, benchmark.select("item_id", "text").toLocalIterator())
-    scans = [scan_block(pairs, list(block), window) for block in batched(items, items_per_block)] or [scan_block(pairs, [], window)]
+    scans = [scan_block(pairs, block, window) for block in blocks(items, block_characters)] or [scan_block(pairs, [], window)]
     found = scans[0]
     for more in scans[1:]:
         found = found.unionByName(more)
