@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from velocam.llm.components import connected_components
 from velocam.llm.documents import read_texts
-from velocam.llm.id_filter import maybe_listed, only
+from velocam.llm.id_filter import maybe_listed
 from velocam.llm.words import SPACED, mixed, shingle_hashes, slices, word_hashes
 from velocam.session import stored
 
@@ -193,8 +193,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             sets = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), width)]
             yield pd.DataFrame({"node": frame["doc_id"], "shingles": sets})
 
-    texts = only(documents.select("doc_id", "text"), involved.toDF("doc_id"))
-    sets = stored(texts.mapInPandas(full_sets, "node long, shingles binary"), "near-sets")
+    # Sets of a few other documents do no harm: all joins below are by node, and this way no text is shuffled.
+    texts = documents.where(maybe_listed(involved, F.col("doc_id")))
+    sets = stored(texts.select("doc_id", "text").mapInPandas(full_sets, "node long, shingles binary"), "near-sets")
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -205,7 +206,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out, dtype=bool)
 
-    checked = best.join(sets, "node").join(sets.toDF("first", "first_shingles"), "first")
+    def sets_of(listed: DataFrame) -> DataFrame:
+        """Few full sets but those of ``listed`` nodes, so that joins need not shuffle the others."""
+        return sets.where(maybe_listed(listed, F.col("node")))
+
+    best = stored(best, "near-best")
+    paired = sets_of(best.select("node").union(best.select("first")))
+    checked = best.join(paired, "node").join(paired.toDF("first", "first_shingles"), "first")
     groups = connected_components(checked.where(linked("shingles", "first_shingles")).select(F.col("node").alias("a"), F.col("first").alias("b")))
 
     # Groups that meet in a band of three or more, or whose likely pair was not the best one.
@@ -227,7 +234,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     cell = ["cluster", "component", "node"]
     outside = spread.where("component <> largest").select(*cell, F.lit(True).alias("outside"), own("rows").alias("i"), F.explode(across("columns")).alias("j"))
     inside = spread.select(*cell, F.lit(False).alias("outside"), own("columns").alias("j"), F.explode(across("rows")).alias("i"))
-    tiles = outside.unionByName(inside).join(sets, "node")
+    tiles = outside.unionByName(inside).join(sets_of(members.select("node")), "node")
     found = tiles.groupBy("cluster", "i", "j").applyInPandas(lambda frame: links_in_block(frame, percent), "a long, b long")
     merged = connected_components(found)
 
