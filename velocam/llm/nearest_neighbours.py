@@ -180,9 +180,11 @@ def nearest(embeddings: DataFrame, is_query: str, count: int = 20, curves: int =
                     at = open_queries[k : k + 2048]
                     yield best_matches((query_ids[at], query_vectors[at]), floors[at], ids, data, count)
 
-        part = order.mapInPandas(visit, FOUND)
+        # Stored before the next pass starts, so that memory holds one block of queries at a time.
+        part = stored(ranked(order.mapInPandas(visit, FOUND), count), "matches")
+        shared.destroy()
         exact = part if exact is None else exact.union(part)
-    return ranked(exact if exact is not None else found, count).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    return (exact if exact is not None else ranked(found, count)).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
