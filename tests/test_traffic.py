@@ -243,3 +243,18 @@ def test_the_log_does_not_depend_on_files_or_stops(spark, workdir):
     revisions.start(spark, f"{workdir}/incoming", JUNE, f"{workdir}/sums", f"{workdir}/progress").awaitTermination()
     assert [tuple(r) for r in log.collect()] == LOG
     assert revisions.read_log(spark, f"{workdir}/nothing").collect() == []
+
+
+def test_the_parts_of_the_log_are_summed_by_separate_tasks(spark, workdir):
+    row = ("2023-06-02 00:00:05", "2023-06-01 23:59:50", "AAA1111")
+    reads = spark.createDataFrame([row], "arrived_at string, passed_at string, plate string").selectExpr(
+        "1L AS id", "CAST(arrived_at AS timestamp_ntz) AS arrived_at", "CAST(passed_at AS timestamp_ntz) AS passed_at", "plate"
+    )
+    reads.coalesce(1).write.parquet(f"{workdir}/arrivals")
+    scheme = DailyWindows(date(2023, 6, 1), date(2023, 6, 2))
+    query = revisions.start(spark, f"{workdir}/arrivals", scheme, f"{workdir}/sums", f"{workdir}/progress")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -72,7 +72,8 @@ def start(
 
     def save(sums: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch adds the same rows again, which readers count once.
-        sums.withColumn("revision", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(output_path)
+        # The few rows are shuffled into one file: coalesced, all parts of the state would be opened in a single task.
+        sums.withColumn("revision", F.lit(batch_id).cast("long")).repartition(1).write.mode("append").parquet(output_path)
 
     sums = arrival_sums(reader.parquet(source_path), scheme)
     writer = sums.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint_path)
