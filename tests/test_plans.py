@@ -9,7 +9,7 @@ import re
 import pytest
 
 from velocam.jobs.common import DAILY
-from velocam.operators import speed
+from velocam.operators import extract, speed
 from velocam.sources.tables import Tables
 
 
@@ -56,3 +56,14 @@ def test_hot_groups_reuse_the_single_shuffle(spark, data_dir):
     reused = [line for line in shuffles if "ReusedExchange" in line]
     assert len(shuffles) - len(reused) == 1
     assert len(reused) == 1
+
+
+def test_passages_stay_where_the_first_shuffle_brings_them(executed_plan):
+    final = executed_plan.split("Initial Plan")[0]
+    assert len([line for line in final.splitlines() if "Exchange hashpartitioning" in line and "window_start" in line]) == 1
+
+
+def test_every_dimension_has_a_size_that_spark_knows(spark, data_dir):
+    t = Tables.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    plan = extract.join_dimensions(t)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 5

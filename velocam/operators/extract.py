@@ -1,10 +1,9 @@
 """Extraction: passages of each load window with their dimension attributes.
 
-The fact table is joined to four small dimension tables. The lane, site
-and region tables form a snowflake, so they are first folded into one
-lane-attribute table (a few hundred rows); the fact side then takes three
-joins that Spark runs as broadcasts as long as the dimensions are small, so
-that the fact side never shuffles.
+The fact table is joined to five small dimension tables, one by one: lanes
+lead to sites and these to regions. Spark knows the size of each of these tables
+and broadcasts them as long as they are small, so the fact side never shuffles.
+It would not know the size of a table that is joined from them beforehand.
 """
 
 from __future__ import annotations
@@ -33,24 +32,14 @@ EXTRACT_COLUMNS = [
 ]
 
 
-def lane_attributes(tables: Tables) -> DataFrame:
-    """Lanes with their site's coordinates and region: ``lane → site → region``.
-
-    Left joins, so a lane whose site or region is missing keeps NULLs for
-    what it cannot reach.
-    """
-    lanes = tables.lanes.select(F.col("id").alias("lane_id"), "site_id", "district")
-    sites = tables.sites.select(F.col("id").alias("site_id"), "region_id", "lat", "lon")
-    regions = tables.regions.select(F.col("id").alias("region_id"), "region")
-    return lanes.join(sites, "site_id", "left").join(regions, "region_id", "left")
-
-
 @dataclass(frozen=True)
 class Dimensions:
-    """The three lookup tables joined to passages."""
+    """The lookup tables joined to passages."""
 
     equipment: DataFrame
     lanes: DataFrame
+    sites: DataFrame
+    regions: DataFrame
     classes: DataFrame
 
     @classmethod
@@ -58,7 +47,9 @@ class Dimensions:
         """The lookups in the shape the fact table joins them."""
         return cls(
             tables.equipment.select(F.col("id").alias("equipment_id"), "serial_no"),
-            lane_attributes(tables),
+            tables.lanes.select(F.col("id").alias("lane_id"), "site_id", "district"),
+            tables.sites.select(F.col("id").alias("site_id"), "region_id", "lat", "lon"),
+            tables.regions.select(F.col("id").alias("region_id"), "region"),
             tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc"),
         )
 
@@ -74,6 +65,8 @@ def join_dimensions(tables: Tables, passages: DataFrame | None = None, dims: Dim
     return (
         p.join(dims.equipment, "equipment_id", "left")
         .join(dims.lanes, "lane_id", "left")
+        .join(dims.sites, "site_id", "left")
+        .join(dims.regions, "region_id", "left")
         .join(dims.classes, "class_id", "left")
     )
 

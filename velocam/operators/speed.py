@@ -165,9 +165,16 @@ class Stages:
     def pruned(self) -> DataFrame:
         return clean.prune_columns(self.complete)
 
+    @cached_property
+    def reads(self) -> int:
+        """The number of reads in the windows, with or without a plate."""
+        return tag_windows(self.tables.passages.select("passed_at"), self.scheme).count()
+
     @cached_property
     def hot(self) -> DataFrame | None:
         """The plates that are cut into time slices, None if there are none."""
+        if self.reads <= self.policy.split_rows:
+            return None
         probe = clean_plates(self.tables, self.scheme)
         return trajectory.find_hot_groups(probe, self.policy)
 
@@ -181,11 +188,16 @@ class Stages:
         without another exchange.
         """
         plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
-        sliced = trajectory.assign_slices(plates, self.hot).repartition("window_start", "plate", "_slice")
+        sliced = trajectory.spread(trajectory.assign_slices(plates, self.hot), self.reads, *trajectory.GROUP, "_slice")
         joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
         narrowed = extract.project_extract(joined, ["window_start", "_slice"])
         return clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice"])
 
+    @cached_property
+    def distinct(self) -> DataFrame:
+        """Distinct clean passages; repeats are found where the shuffle has brought them together."""
+        return self.sliced.distinct().select(*PASSAGE_COLUMNS)
+
     @cached_property
     def neighbours(self) -> DataFrame:
         """Distinct passages with trajectory neighbours and plate counts."""

@@ -37,6 +37,9 @@ from velocam.session import stored
 GROUP = ["window_start", "plate"]
 
 
+# About the number of reads that one task gets, however many there are.
+TASK_ROWS = 500_000
+
 # Plates are first counted in this many buckets for each window, so that only
 # those of heavy buckets are ever counted one by one.
 PLATE_BUCKETS = 65_536
@@ -50,7 +53,19 @@ class SkewPolicy:
     the number of reads in each slice.
     """
 
-    split_rows: int = 2_000_000
+    split_rows: int = TASK_ROWS
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle the ``rows`` rows of ``df`` by ``keys``, in parts of about ``TASK_ROWS`` if there are many.
+
+    Spark chooses parts by their compressed size, and passages grow much when
+    their attributes are joined to them. As long as every core gets
+    few enough rows, its choice is fine.
+    """
+    if rows <= TASK_ROWS * df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*keys)
+    return df.repartition(-(-rows // TASK_ROWS), *keys)
 
 
 def _second() -> Column:
@@ -93,7 +108,9 @@ def find_hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame | None:
 def assign_slices(passages: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Add ``_slice``: the time slice of a hot group's read, 0 for all other reads."""
     if hot is None:
-        return passages.withColumn("_slice", F.lit(0))
+        # No read is before its window, so this is 0. Spark would put a plain constant in the place of the
+        # column, no longer see that rows dealt out by it are together, and shuffle them twice more.
+        return passages.withColumn("_slice", (F.col("passed_at") < F.col("window_start")).cast("int"))
     begun = F.size(F.filter("_starts", lambda start: start <= F.col("_second")))
     return (
         passages.withColumn("_second", _second())
