@@ -8,8 +8,9 @@ import re
 
 import pytest
 
+from velocam.jobs import cleaning
 from velocam.jobs.common import DAILY
-from velocam.operators import extract, speed
+from velocam.operators import extract, speed, trajectory
 from velocam.sources.tables import Tables
 
 
@@ -67,3 +68,12 @@ def test_every_dimension_has_a_size_that_spark_knows(spark, data_dir):
     t = Tables.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     plan = extract.join_dimensions(t)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 5
+
+
+def test_repeats_are_found_after_the_shuffle_in_parts_of_bounded_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(trajectory, "TASK_ROWS", 100)
+    root = os.path.join(data_dir, "sf0.001")
+    found = cleaning.distinct_passages(spark, root)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and "HashAggregate" not in plan.split("Exchange")[-1]
+    assert found.rdd.getNumPartitions() >= speed.stages(Tables.from_folder(spark, root), DAILY).reads / 100

@@ -60,7 +60,7 @@ def decimal_comma(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per daily window, complete point-form passages deduplicated on the kept columns."""
-    return clean.distinct_passages(daily_stages(spark, root).pruned)
+    return daily_stages(spark, root).distinct
 
 
 def count_by_plate(spark: SparkSession, root: str) -> DataFrame:
