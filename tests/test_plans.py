@@ -10,7 +10,8 @@ import pytest
 
 from velocam.jobs import cleaning
 from velocam.jobs.common import DAILY
-from velocam.operators import extract, speed, trajectory
+from velocam.operators import extract, speed, trajectory, trips
+from velocam.plans.windows import WholePeriod
 from velocam.sources.tables import Tables
 
 
@@ -77,3 +78,9 @@ def test_repeats_are_found_after_the_shuffle_in_parts_of_bounded_size(spark, dat
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" in plan and "HashAggregate" not in plan.split("Exchange")[-1]
     assert found.rdd.getNumPartitions() >= speed.stages(Tables.from_folder(spark, root), DAILY).reads / 100
+
+
+def test_trips_are_found_where_the_first_shuffle_brings_the_passages(spark, data_dir):
+    period = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), WholePeriod(DAILY))
+    found = trips.find_trips(period.sliced, period.hot)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

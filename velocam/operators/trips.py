@@ -16,6 +16,7 @@ from velocam.functions.columns import TRAJECTORY_ORDER, micros_between
 from velocam.functions.medians import exact_median
 from velocam.operators import distances, speed, trajectory
 from velocam.plans.windows import WholePeriod, WindowScheme
+from velocam.session import stored
 from velocam.sources.tables import Tables
 
 PAUSE_MINUTES = 30
@@ -74,7 +75,8 @@ def trip_flows(tables: Tables, scheme: WindowScheme, policy: trajectory.SkewPoli
         micros_between(F.col("first.passed_at"), F.col("last.passed_at")).alias("duration_us"),
     )
     keys = ["origin_region", "destination_region", "start_hour"]
-    return exact_median(trips, keys, "duration_us").select(*keys, F.col("rows").alias("trips"), (F.col("median") / 1_000_000).alias("median_duration_s"))
+    # The median reads the trips three times.
+    return exact_median(stored(trips, "trips"), keys, "duration_us").select(*keys, F.col("rows").alias("trips"), (F.col("median") / 1_000_000).alias("median_duration_s"))
 
 
 def legs(tables: Tables, scheme: WindowScheme, policy: trajectory.SkewPolicy | None = None) -> DataFrame:

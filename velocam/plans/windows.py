@@ -142,7 +142,9 @@ class WholePeriod:
         return self.scheme.span_end
 
     def window_start(self, ts: Column) -> Column:
-        return ntz(self.span_start)
+        # The start for every time of the period. Spark would put a plain constant in the place of the column,
+        # no longer see that rows dealt out by it are together, and shuffle them again.
+        return F.least(ts, ntz(self.span_start))
 
     def membership(self, ts: Column, start: Column) -> Column:
         return self.scheme.membership(ts, self.scheme.window_start(ts))
