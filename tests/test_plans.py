@@ -80,6 +80,11 @@ def test_repeats_are_found_after_the_shuffle_in_parts_of_bounded_size(spark, dat
     assert found.rdd.getNumPartitions() >= speed.stages(Tables.from_folder(spark, root), DAILY).reads / 100
 
 
+def test_a_task_gets_few_reads_however_many_there_are(spark):
+    parts = trajectory.spread(spark.range(10).toDF("plate"), 100_000_000, "plate").rdd.getNumPartitions()
+    assert 100_000_000 / parts <= 125_000
+
+
 def test_trips_are_found_where_the_first_shuffle_brings_the_passages(spark, data_dir):
     period = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), WholePeriod(DAILY))
     found = trips.find_trips(period.sliced, period.hot)

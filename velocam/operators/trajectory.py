@@ -38,7 +38,11 @@ GROUP = ["window_start", "plate"]
 
 
 # About the number of reads that one task gets, however many there are.
-TASK_ROWS = 500_000
+TASK_ROWS = 125_000
+
+# Reads of one group that stay together. Stitching slices costs another pass over the group, so only
+# groups are cut that would need much more memory than a usual task.
+SPLIT_ROWS = 500_000
 
 # Plates are first counted in this many buckets for each window, so that only
 # those of heavy buckets are ever counted one by one.
@@ -53,7 +57,7 @@ class SkewPolicy:
     the number of reads in each slice.
     """
 
-    split_rows: int = TASK_ROWS
+    split_rows: int = SPLIT_ROWS
 
 
 def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
