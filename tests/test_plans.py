@@ -7,7 +7,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from velocam.functions.columns import SORT_KEY
 from velocam.jobs import cleaning
 from velocam.jobs.common import DAILY
 from velocam.operators import extract, speed, trajectory, trips
@@ -85,6 +87,16 @@ def test_a_task_gets_few_reads_however_many_there_are(spark):
     assert 100_000_000 / parts <= 125_000
 
 
+@pytest.mark.parametrize("policy", [None, trajectory.SkewPolicy(split_rows=40)])
+def test_rows_in_order_need_no_second_shuffle(spark, data_dir, monkeypatch, policy):
+    monkeypatch.setattr(trajectory, "TASK_ROWS", 100)
+    st = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), DAILY, policy, in_order=True)
+    rows = st.resolved.select(F.spark_partition_id().alias("part"), F.struct(*SORT_KEY).alias("key"))
+    ends = [tuple(r) for r in rows.groupBy("part").agg(F.min("key"), F.max("key")).orderBy("part").collect()]
+    assert len(ends) > 10
+    assert all(last < first for (_, _, last), (_, first, _) in zip(ends, ends[1:]))
+
+
 def test_trips_are_found_where_the_first_shuffle_brings_the_passages(spark, data_dir):
     period = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), WholePeriod(DAILY))
     found = trips.find_trips(period.sliced, period.hot)

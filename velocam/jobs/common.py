@@ -23,6 +23,6 @@ def tables(spark: SparkSession, root: str) -> Tables:
     return Tables.from_folder(spark, root)
 
 
-def daily_stages(spark: SparkSession, root: str) -> speed.Stages:
+def daily_stages(spark: SparkSession, root: str, in_order: bool = False) -> speed.Stages:
     """Every stage of the speed transform over the daily windows."""
-    return speed.stages(tables(spark, root), DAILY)
+    return speed.stages(tables(spark, root), DAILY, in_order=in_order)

@@ -106,7 +106,7 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     starts = pending_starts(spark, DAILY, t.history)
     last_id = target.max_id(t.history)
-    frozen = load.freeze(speed.stages(t, DAILY.restricted(starts)), rows=speed.kept())
+    frozen = load.freeze(speed.stages(t, DAILY.restricted(starts), in_order=True), rows=speed.kept())
     return load.target_rows(frozen, last_id)
 
 
@@ -122,7 +122,7 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_row_id(spark: SparkSession, root: str) -> DataFrame:
     """Speed rows with their 0-based position among the window's trajectory rows."""
-    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root), rows=F.lit(True)))
+    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root, in_order=True), rows=F.lit(True)))
     return rows.select(*[c for c in rows.columns if c != "snapshot_id"], "snapshot_id")
 
 
@@ -133,7 +133,7 @@ def sink_snapshot_csv(spark: SparkSession, root: str, path: str | None = None) -
     checkpoint folder.
     """
     path = path or fresh_folder(spark, "snapshots")
-    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root), rows=F.lit(True))).withColumnRenamed("snapshot_id", "id")
+    rows = load.snapshot_rows(load.freeze(daily_stages(spark, root, in_order=True), rows=F.lit(True))).withColumnRenamed("snapshot_id", "id")
     snapshots.write_snapshots(speed.publish_columns(rows, with_id=True, keep=["window_start"]), path)
     return snapshots.read_snapshots(spark, path, DAILY)
 

@@ -8,7 +8,7 @@ It would not know the size of a table that is joined from them beforehand.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,10 @@ class Dimensions:
             tables.classes.select(F.col("id").alias("class_id"), "class_code", "class_desc"),
         )
 
+    def broadcast(self) -> "Dimensions":
+        """The same lookups, sent to every executor whatever their size."""
+        return Dimensions(*[F.broadcast(getattr(self, f.name)) for f in fields(self)])
+
 
 def join_dimensions(tables: Tables, passages: DataFrame | None = None, dims: Dimensions | None = None) -> DataFrame:
     """Attach camera serial, lane district, site coordinates, region and class.

@@ -23,14 +23,16 @@ def _local_index() -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(part, 33)
 
 
-def freeze_sorted(df: DataFrame, order: list[str]) -> DataFrame:
+def freeze_sorted(df: DataFrame, order: list[str], dealt: bool = False) -> DataFrame:
     """Sort ``df`` globally, tag each row with ``_part`` and ``_local``, checkpoint.
 
     The checkpoint goes to the session's shared checkpoint folder, so the
-    frozen rows survive the loss of any executor.
+    frozen rows survive the loss of any executor. With ``dealt`` the partitions of ``df``
+    hold ascending ranges of ``order`` already, and no row is moved.
     """
     checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), _local_index().alias("_local"))
+    ordered = df.sortWithinPartitions(*order) if dealt else df.orderBy(*order)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"), _local_index().alias("_local"))
     return tagged.checkpoint(eager=True)
 
 

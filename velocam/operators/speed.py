@@ -136,6 +136,10 @@ class Stages:
     All frames are lazy and share one plan. Building the trajectory stages
     first probes for hot plate-days (a small job), so jobs that only need
     the extract never pay for it.
+
+    With ``in_order`` the passages are dealt out by ranges of window, plate and
+    time, so sorting each part by these sorts all rows. The lookups are then
+    always broadcast, as any other join would deal the rows out anew.
     """
 
     def __init__(
@@ -145,12 +149,14 @@ class Stages:
         policy: trajectory.SkewPolicy | None = None,
         limit: int = SPEED_LIMIT,
         lookups: Lookups | None = None,
+        in_order: bool = False,
     ) -> None:
         self.tables = tables
         self.scheme = scheme
         self.policy = policy or trajectory.SkewPolicy()
         self.limit = limit
         self.lookups = lookups or Lookups(tables)
+        self.in_order = in_order
 
     @cached_property
     def extract(self) -> DataFrame:
@@ -188,8 +194,10 @@ class Stages:
         without another exchange.
         """
         plates = extract.filter_plate_present(tag_windows(self.tables.passages, self.scheme))
-        sliced = trajectory.spread(trajectory.assign_slices(plates, self.hot), self.reads, *trajectory.GROUP, "_slice")
-        joined = extract.join_dimensions(self.tables, sliced, self.lookups.dims)
+        sliced = trajectory.assign_slices(plates, self.hot)
+        sliced = trajectory.spread(sliced, self.reads, *trajectory.GROUP, "_slice", in_order=self.in_order)
+        dims = self.lookups.dims.broadcast() if self.in_order else self.lookups.dims
+        joined = extract.join_dimensions(self.tables, sliced, dims)
         narrowed = extract.project_extract(joined, ["window_start", "_slice"])
         return clean.prune_columns(clean.drop_incomplete(narrowed), ["_slice"])
 
@@ -216,7 +224,8 @@ class Stages:
     @cached_property
     def resolved_all(self) -> DataFrame:
         """Every distinct passage with distances and whole-second gaps."""
-        return resolve(self.checked, self.lookups.edges)
+        edges = self.lookups.edges
+        return resolve(self.checked, F.broadcast(edges) if self.in_order else edges)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -235,9 +244,10 @@ def stages(
     policy: trajectory.SkewPolicy | None = None,
     limit: int = SPEED_LIMIT,
     lookups: Lookups | None = None,
+    in_order: bool = False,
 ) -> Stages:
     """Every stage of the transform for the windows of ``scheme``."""
-    return Stages(tables, scheme, policy, limit, lookups)
+    return Stages(tables, scheme, policy, limit, lookups, in_order)
 
 
 def clean_plates(tables: Tables, scheme: WindowScheme) -> DataFrame:

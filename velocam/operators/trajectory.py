@@ -60,16 +60,18 @@ class SkewPolicy:
     split_rows: int = SPLIT_ROWS
 
 
-def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+def spread(df: DataFrame, rows: int, *keys: str, in_order: bool = False) -> DataFrame:
     """Shuffle the ``rows`` rows of ``df`` by ``keys``, in parts of about ``TASK_ROWS`` if there are many.
 
     Spark chooses parts by their compressed size, and passages grow much when
     their attributes are joined to them. As long as every core gets
-    few enough rows, its choice is fine.
+    few enough rows, its choice is fine. With ``in_order`` each part has a range of
+    the keys, and the parts are in the order of these ranges.
     """
+    deal = df.repartitionByRange if in_order else df.repartition
     if rows <= TASK_ROWS * df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(*keys)
-    return df.repartition(-(-rows // TASK_ROWS), *keys)
+        return deal(*keys)
+    return deal(-(-rows // TASK_ROWS), *keys)
 
 
 def _second() -> Column:

@@ -70,7 +70,7 @@ def freeze(stages: speed.Stages, limit: int = speed.SPEED_LIMIT, rows: Column |
     """
     source = stages.resolved_all if rows is None else stages.resolved.where(rows)
     flagged = source.select(*FROZEN_COLUMNS, speed.kept(limit).alias("_kept"))
-    return ids.freeze_sorted(flagged, SORT_KEY)
+    return ids.freeze_sorted(flagged, SORT_KEY, dealt=stages.in_order)
 
 
 def snapshot_rows(frozen: DataFrame) -> DataFrame:
