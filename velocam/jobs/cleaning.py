@@ -85,7 +85,7 @@ def join_repeat_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_plate_time(spark: SparkSession, root: str) -> DataFrame:
     """Distinct passages with their 1-based position in plate and time order."""
-    frozen = ids.freeze_sorted(distinct_passages(spark, root), SORT_KEY)
+    frozen = ids.freeze_sorted(daily_stages(spark, root, in_order=True).distinct, SORT_KEY, dealt=True)
     return ids.positions(frozen, "pos", base=1).select(*PASSAGE_COLUMNS, "pos")
 
 
