@@ -113,7 +113,7 @@ def incremental_load(
         log.info("no pending window")
         return LoadResult([], [], last_id + 1, spark.createDataFrame([], SPEED_TARGET), None)
 
-    st = speed.stages(tables, scheme.restricted(starts), policy, limit)
+    st = speed.stages(tables, scheme.restricted(starts), policy, limit, in_order=True)
     frozen = freeze(st, limit)
     clock.lap("transform and sort")
 

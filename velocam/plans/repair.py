@@ -60,6 +60,6 @@ def repair_loaded_days(
     log.info("%d of %d loaded days differ from the passages", len(wrong), len(loaded))
     if wrong:
         last_id = target.max_id(target.read_target(spark, target_path))
-        frozen = freeze(speed.stages(tables, windows_of(wrong), policy, limit), limit, rows=speed.kept(limit))
+        frozen = freeze(speed.stages(tables, windows_of(wrong), policy, limit, in_order=True), limit, rows=speed.kept(limit))
         target.replace_days(spark, speed.publish_columns(target_rows(frozen, last_id), with_id=True), target_path, wrong)
     return wrong
