@@ -7,9 +7,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from velocam.llm import components
 from velocam.llm import near_duplicates as module
 from velocam.llm.components import connected_components
+from velocam.llm.id_filter import maybe_listed
 from velocam.llm.near_duplicates import estimated_similarity, near_duplicates, shingle_sets, sketch
 
 
@@ -78,7 +81,9 @@ def test_estimate_follows_the_true_similarity():
             assert abs(np.mean(errors)) < 0.05
 
 
-def test_components(spark):
+@pytest.mark.parametrize("task_links", [0, components.TASK_LINKS])
+def test_components(spark, task_links, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     rng = random.Random(9)
     links = [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1400)] + [(k, k + 1) for k in range(5000, 5300)] + [(1, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -88,3 +93,27 @@ def test_components(spark):
 
 def test_short_texts_are_one_shingle():
     assert [len(s) for s in shingle_sets(["a", "a b", "a b c", "", None, "a b a b a"], 3)] == [1, 1, 1, 0, 0, 2]
+
+
+def jobs_of(spark, run):
+    """The number of Spark jobs that ``run`` starts."""
+    spark.sparkContext.setJobGroup("counted", "")
+    try:
+        run()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_few_links_and_ids_take_few_jobs(spark):
+    """However many partitions there are, and however long the chain of links is."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+        assert jobs_of(spark, lambda: connected_components(links)) < 10
+        assert jobs_of(spark, lambda: maybe_listed(spark.range(100), F.col("id"))) < 10
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -20,7 +20,8 @@ def maybe_listed(ids: DataFrame, doc_id: Column) -> Column:
     slot = F.pmod(F.xxhash64(ids[ids.columns[0]]), F.lit(SLOTS)) + 1
     filled = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros(SLOTS // 8, dtype=np.uint8)
-    for row in filled.toLocalIterator():
+    # At most as many bytes as the table. An iterator would start a job for each partition.
+    for row in filled.collect():
         begin = (row["bucket"] - 1) * len(row["bits"])
         table[begin : begin + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
     shared = ids.sparkSession.sparkContext.broadcast(table)
