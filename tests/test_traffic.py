@@ -155,6 +155,18 @@ def test_single_reads_are_linked_to_alike_plates_around_them(spark):
     ]
 
 
+def test_plates_that_were_never_out_together_are_not_paired(spark):
+    reads = lambda rows: spark.createDataFrame([(plate, at(f"2023-06-01 {t}")) for plate, t in rows], "plate string, passed_at timestamp_ntz")
+    single = reads([("AB1", "10:10:00")])
+    others = reads([
+        ("AB1", "10:10:00"), ("AB2", "09:45:00"), ("AB2", "10:35:00"), ("AB3", "10:05:00"), ("AB3", "10:15:00"),
+        # Hours apart, and on one side only.
+        ("AB4", "19:00:00"), ("AB4", "19:30:00"), ("AB5", "09:45:00"),
+    ])
+    pairs = misreads.alike_plates(single, others, 30 * 60_000_000).collect()
+    assert sorted(tuple(r) for r in pairs) == [("AB1", "AB2"), ("AB1", "AB3")]
+
+
 def test_missing_pairs_get_the_shortest_way_round(spark):
     # Roads: A-B 1000, B-C 3000, C-D 500 and back to A only from B.
     rows = [(f"2023-06-01 0{k}:00:00", "V", site) for k, site in enumerate("ADBDAA")] + [("2023-06-02 08:00:00", "V", "A"), ("2023-06-02 09:00:00", "V", "D")]

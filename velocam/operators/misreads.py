@@ -8,73 +8,64 @@ shortly after, the read is probably that vehicle's.
 from __future__ import annotations
 
 import string
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocam.functions.columns import day_start, micros_between
+from velocam.functions.columns import micros_between, ntz
 from velocam.session import stored
 
 WITHIN_MINUTES = 30
 
 
+def _slot(at: Column, micros: int) -> Column:
+    """The number of the time slot of ``micros`` microseconds that ``at`` is in."""
+    since = micros_between(ntz(datetime(1970, 1, 1)), at)
+    return ((since - F.pmod(since, F.lit(micros))) / micros).cast("long")
+
+
+def _slots_of(reads: DataFrame, name: str, micros: int) -> DataFrame:
+    """Each distinct ``plate`` as ``name``, with ``slots``: the time slots of its reads as bits, modulo 64."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(_slot(F.col("passed_at"), micros), F.lit(64)).cast("int"))
+    return reads.groupBy(F.col("plate").alias(name)).agg(F.bit_or(bit).alias("slots"))
+
+
+def _form(plate: str) -> Column:
+    """The text without outer spaces and in capitals."""
+    return F.translate(F.trim(plate), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def _masked(plates: DataFrame, name: str) -> DataFrame:
-    """``name``, its form without outer spaces and in capitals, and one row for each character left out of it.
+    """``plates`` with one row for each character left out of the form of ``name``.
 
     Forms of equal length share such a row exactly if they differ in no other place.
     """
-    form = F.translate(F.trim("plate"), string.ascii_lowercase, string.ascii_uppercase)
     rest = F.transform(
         F.sequence(F.lit(1), F.length("form")),
         lambda k: F.struct(k.alias("place"), F.concat(F.substr("form", F.lit(1), k - 1), F.substr("form", k + 1)).alias("rest")),
     )
-    return plates.select(F.col("plate").alias(name), form.alias("form")).select(name, F.col("form").alias(f"{name}_form"), F.inline(rest))
+    return plates.withColumn("form", _form(name)).select(*plates.columns, F.inline(rest))
 
 
-def alike_plates(plates: DataFrame, others: DataFrame) -> DataFrame:
+def alike_plates(single: DataFrame, reads: DataFrame, micros: int) -> DataFrame:
     """``plate, probable_plate``: pairs of different texts that differ in one character at most.
 
-    Outer spaces and the case of a-z do not count. Both inputs have one row for
-    each distinct, non-blank ``plate``.
+    Outer spaces and the case of a-z do not count. The first plate is from ``single``, the second
+    from ``reads``; both have ``plate, passed_at``. Most pairs of which the second plate was never read
+    less than ``micros`` before and after a read of the first are left out: the more plates there
+    are, the more are alike by chance, but few of these were on the road at the same time.
     """
-    pairs = _masked(plates, "plate").join(_masked(others, "probable_plate"), ["place", "rest"])
+    asked = _slots_of(single, "plate", micros)
+    around = _slots_of(reads, "probable_plate", micros)
+    turned = lambda by: F.shiftleft("slots", by).bitwiseOR(F.shiftrightunsigned("slots", 64 - by))
+    # Reads before and after a moment are both in its own slot, or one is in the slot before or after it.
+    around = around.select("probable_plate", F.col("slots").bitwiseOR(turned(1)).bitwiseAND(F.col("slots").bitwiseOR(turned(63))).alias("around"))
+    pairs = _masked(asked, "plate").join(_masked(around, "probable_plate"), ["place", "rest"])
     # Equal forms meet at every place, others at one.
-    once = (F.col("plate_form") != F.col("probable_plate_form")) | (F.col("place") == 1)
-    return pairs.where(once & (F.col("plate") != F.col("probable_plate"))).select("plate", "probable_plate")
-
-
-def _latest(value: Column, keys: list[str], order: Column) -> Column:
-    """The last non-NULL ``value`` of earlier rows."""
-    return F.last(value, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-
-
-def nearest_reads(asked: DataFrame, reads: DataFrame) -> DataFrame:
-    """``plate, passed_at, before_at, after_at``: for each moment asked, the plate's nearest reads around it.
-
-    Reads at the same instant are neither before nor after. Both inputs have
-    ``plate, passed_at``. A plate's reads are searched by minute, so that no task
-    gets all reads of a frequent one; the first and last read of each minute
-    then answer what lies outside of it.
-    """
-    minute = F.floor(micros_between(day_start(F.col("passed_at")), F.col("passed_at")) / 60_000_000)
-    both = reads.select("plate", "passed_at", F.lit(True).alias("read"), F.lit(False).alias("asked")).union(
-        asked.select("plate", "passed_at", F.lit(False), F.lit(True))
-    )
-    keys = ["plate", "day", "minute"]
-    both = both.withColumns({"day": F.to_date("passed_at"), "minute": minute}).repartition(*keys)
-    moments = both.groupBy(*keys, "passed_at").agg(F.bool_or("read").alias("read"), F.bool_or("asked").alias("asked"))
-    moments = moments.withColumn("read_at", F.when(F.col("read"), F.col("passed_at")))
-    inside = moments.withColumns({
-        "before_at": _latest(F.col("read_at"), keys, F.col("passed_at").asc()),
-        "after_at": _latest(F.col("read_at"), keys, F.col("passed_at").desc()),
-    }).where("asked")
-    # One row for each minute in which a plate was read.
-    minutes = moments.groupBy(*keys).agg(F.min("read_at").alias("first"), F.max("read_at").alias("last"))
-    at = F.struct("day", "minute")
-    around = minutes.select(*keys, _latest(F.col("last"), ["plate"], at.asc()).alias("earlier"), _latest(F.col("first"), ["plate"], at.desc()).alias("later"))
-    return inside.join(around, keys).select(
-        "plate", "passed_at", F.coalesce("before_at", "earlier").alias("before_at"), F.coalesce("after_at", "later").alias("after_at")
-    )
+    once = (_form("plate") != _form("probable_plate")) | (F.col("place") == 1)
+    together = F.col("slots").bitwiseAND(F.col("around")) != 0
+    return pairs.where(together & once & (F.col("plate") != F.col("probable_plate"))).select("plate", "probable_plate")
 
 
 def misread_plate_links(passages: DataFrame, within_minutes: int = WITHIN_MINUTES) -> DataFrame:
@@ -84,16 +75,20 @@ def misread_plate_links(passages: DataFrame, within_minutes: int = WITHIN_MINUTE
     in its window. A plate is probable if it is alike (see :func:`alike_plates`)
     and was read at most ``within_minutes`` before the single read and at most as long
     after it, be it in another window. Several probable plates give several rows.
+
+    Reads are searched by plate and time slot, so that no task gets all reads of a frequent plate.
     """
+    span = within_minutes * 60_000_000
     reads = stored(passages.select("plate", "passed_at", "lat", "lon", "passage_count"), "reads")
     single = reads.where("passage_count = 1").drop("passage_count")
-    pairs = stored(alike_plates(single.select("plate").distinct(), reads.select("plate").distinct()), "alike-plates")
-    candidates = single.join(pairs, "plate")
-    asked = candidates.select(F.col("probable_plate").alias("plate"), "passed_at")
-    wanted = reads.join(pairs.select(F.col("probable_plate").alias("plate")).distinct(), "plate", "left_semi")
-    span = within_minutes * 60_000_000
-    near = (micros_between(F.col("before_at"), F.col("passed_at")) <= span) & (micros_between(F.col("passed_at"), F.col("after_at")) <= span)
-    found = nearest_reads(asked, wanted).where(near).withColumnRenamed("plate", "probable_plate")
-    return candidates.join(found, ["probable_plate", "passed_at"]).select(
-        "passed_at", "plate", "lat", "lon", "probable_plate", "before_at", "after_at"
+    pairs = stored(alike_plates(single, reads, span), "alike-plates")
+    slot = _slot(F.col("passed_at"), span)
+    asked = single.join(pairs, "plate").withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    others = reads.select(F.col("plate").alias("probable_plate"), F.col("passed_at").alias("read_at"), _slot(F.col("passed_at"), span).alias("slot"))
+    apart = micros_between(F.col("passed_at"), F.col("read_at"))
+    near = asked.join(others, ["probable_plate", "slot"]).where((apart != 0) & apart.between(-span, span))
+    before, after = F.col("read_at") < F.col("passed_at"), F.col("read_at") > F.col("passed_at")
+    found = near.groupBy("passed_at", "plate", "lat", "lon", "probable_plate").agg(
+        F.max(F.when(before, F.col("read_at"))).alias("before_at"), F.min(F.when(after, F.col("read_at"))).alias("after_at")
     )
+    return found.where("before_at IS NOT NULL AND after_at IS NOT NULL")
