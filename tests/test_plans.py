@@ -101,3 +101,17 @@ def test_trips_are_found_where_the_first_shuffle_brings_the_passages(spark, data
     period = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), WholePeriod(DAILY))
     found = trips.find_trips(period.sliced, period.hot)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_whole_seconds_take_no_decimals(spark, data_dir):
+    st = speed.stages(Tables.from_folder(spark, os.path.join(data_dir, "sf0.001")), DAILY)
+    assert "decimal" not in st.resolved.select("elapsed_s")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plates_are_summed_up_before_they_are_shuffled(spark):
+    # 100,000 made-up plates of one day in one task.
+    day = F.to_date(F.lit("2023-02-01")).cast("timestamp_ntz")
+    reads = spark.range(0, 100_000, 1, 1).select(day.alias("window_start"), F.col("id").cast("string").alias("plate"), day.alias("passed_at"))
+    bucket = F.pmod(F.xxhash64("plate"), F.lit(trajectory.PLATE_BUCKETS))
+    assert reads.groupBy("window_start", bucket).count().count() < 10_000
+    assert trajectory.hot_groups(reads, trajectory.SkewPolicy(split_rows=10)).isEmpty()

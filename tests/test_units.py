@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, tables
-from velocam.functions.columns import DECIMAL_NUMBER, hour_minute, metres_to_km, micros_between, round_half_even_3, average_speed
+from velocam.functions.columns import DECIMAL_NUMBER, hour_minute, metres_to_km, micros_between, round_half_even_3, average_speed, seconds_between
 from velocam.operators import speed
 from velocam.operators.distances import edge_conflicts
 from velocam.plans.windows import DailyWindows, HalfDayWindows, pending_windows, tag_windows
@@ -117,6 +117,7 @@ def test_gaps_ignore_the_session_time_zone(spark):
     try:
         df = spark.createDataFrame([(at("2023-03-12 01:59:00"), at("2023-03-12 02:30:00.5"))], "a timestamp_ntz, b timestamp_ntz")
         assert df.select(micros_between(F.col("a"), F.col("b")).alias("us")).first().us == 1_860_500_000
+        assert df.select(seconds_between(F.col("a"), F.col("b")).alias("s")).first().s == 1_860
         assert df.select(hour_minute(F.col("b")).alias("hm")).first().hm == "02:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)

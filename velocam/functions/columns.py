@@ -9,6 +9,7 @@ through the session time zone (``date_trunc``, ``date_format``).
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +80,14 @@ def micros_between(start: Column, end: Column) -> Column:
     return (seconds * F.lit(1_000_000)).cast("long")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to a later ``end`` (both zone-less), fraction dropped.
+
+    Much cheaper than counting microseconds first, which takes decimals.
+    """
+    return (end - start).cast("interval second").cast("long")
+
+
 def whole_seconds(micros: Column) -> Column:
     """Whole seconds of a non-negative microsecond count, fraction dropped."""
     return F.floor(micros / F.lit(1_000_000)).cast("long")
@@ -101,7 +110,7 @@ def round_half_even_3(x: Column) -> Column:
 
 def metres_to_km(distance_m: Column) -> Column:
     """Metres as kilometres with three decimals, exact for whole metres."""
-    return (distance_m.cast("decimal(18,0)") / F.lit(1000)).cast("decimal(12,3)")
+    return (distance_m.cast("decimal(12,0)") * F.lit(Decimal("0.001"))).cast("decimal(12,3)")
 
 
 def hour_minute(ts: Column) -> Column:

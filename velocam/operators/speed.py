@@ -32,7 +32,6 @@ from velocam.functions.columns import (
     metres_to_km,
     resolve_distance,
     round_half_even_3,
-    whole_seconds,
 )
 from velocam.operators import clean, distances, extract, trajectory
 from velocam.operators.clean import PASSAGE_COLUMNS
@@ -77,7 +76,7 @@ def resolve(trajectory_rows: DataFrame, edges: DataFrame) -> DataFrame:
     df = distances.lookup(df, edges, "lat", "lon", "prev_lat", "prev_lon", "back_m")
     df = trajectory.backfilled_gap_micros(df)
     return df.withColumn("distance_m", resolve_distance(F.col("forward_m"), F.col("back_m"))).withColumn(
-        "elapsed_s", whole_seconds(F.col("gap_us"))
+        "elapsed_s", trajectory.backfilled_gap_seconds()
     )
 
 

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocam.functions.columns import TRAJECTORY_ORDER, micros_between
+from velocam.functions.columns import TRAJECTORY_ORDER, micros_between, seconds_between
 from velocam.operators.clean import PASSAGE_COLUMNS
 from velocam.session import stored
 
@@ -45,8 +45,9 @@ TASK_ROWS = 125_000
 SPLIT_ROWS = 500_000
 
 # Plates are first counted in this many buckets for each window, so that only
-# those of heavy buckets are ever counted one by one.
-PLATE_BUCKETS = 65_536
+# those of heavy buckets are ever counted one by one. With few buckets, a task
+# sums up its reads before they are shuffled.
+PLATE_BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def spread(df: DataFrame, rows: int, *keys: str, in_order: bool = False) -> Data
 
 def _second() -> Column:
     """Whole seconds of a read since the start of its window."""
-    return F.floor(micros_between(F.col("window_start"), F.col("passed_at")) / 1_000_000)
+    return seconds_between(F.col("window_start"), F.col("passed_at"))
 
 
 def hot_groups(tagged: DataFrame, policy: SkewPolicy) -> DataFrame:
@@ -218,6 +219,12 @@ def gap_micros(df: DataFrame) -> DataFrame:
     return df.withColumn("gap_us", micros_between(F.col("prev_passed_at"), F.col("passed_at")))
 
 
+def backfilled_gap_seconds() -> Column:
+    """Whole seconds since the previous passage, the first passage taking the second one's gap."""
+    before, at, after = F.col("prev_passed_at"), F.col("passed_at"), F.col("next_passed_at")
+    return F.when(before.isNull(), seconds_between(at, after)).otherwise(seconds_between(before, at))
+
+
 def backfilled_gap_micros(df: DataFrame) -> DataFrame:
     """Add ``gap_us`` with the first passage taking the second one's gap."""
     gap = F.when(
